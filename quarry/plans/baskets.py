@@ -83,9 +83,9 @@ def brand_itemsets(spark: SparkSession, folder: str, ratio: float = 0.02) -> Dat
 # ---- reference SQL ---------------------------------------------------------------
 
 
-def levelwise_sql(baskets_sql: str, ratio: float, max_size: int, group: str | None = None) -> str:
-    """Plain level-wise SQL: extend each frequent set by a larger frequent item and
-    count containment directly. Output: [group,] items, size, support."""
+def levelwise_sql(baskets_sql: str, ratio: float, max_size: int | None = None, group: str | None = None) -> str:
+    """Plain level-wise SQL as a recursive query: extend each frequent set by a larger
+    frequent item and count containment directly. Output: [group,] items, size, support."""
     g = f"{group}, " if group else ""
 
     def on(a: str, b: str) -> str:
@@ -95,36 +95,30 @@ def levelwise_sql(baskets_sql: str, ratio: float, max_size: int, group: str | No
         return f"{a}.{group}, " if group else ""
 
     gb = f"GROUP BY {group}" if group else ""
-    ctes = [
-        f"bk AS ({baskets_sql})",
-        f"tot AS (SELECT {g}count(*) AS n FROM bk {gb})",
-        f"l1 AS (SELECT {g}[x] AS items, count(*) AS support FROM (SELECT {g}unnest(items) AS x FROM bk) GROUP BY {g}x)",
-        f"f1 AS (SELECT {sel('l')}l.items, l.support FROM l1 l JOIN tot t ON TRUE{on('l', 't')} "
-        f"WHERE l.support >= CAST({ratio!r} AS DOUBLE) * t.n)",
-    ]
-    for m in range(2, max_size + 1):
-        ctes.append(
-            f"c{m} AS (SELECT DISTINCT {sel('l')}list_append(l.items, s.items[1]) AS items "
-            f"FROM f{m - 1} l JOIN f1 s ON s.items[1] > l.items[len(l.items)]{on('l', 's')})"
-        )
-        ctes.append(
-            f"l{m} AS (SELECT {sel('c')}c.items, count(*) AS support FROM c{m} c "
-            f"JOIN bk ON list_has_all(bk.items, c.items){on('c', 'bk')} GROUP BY {sel('c')}c.items)"
-        )
-        ctes.append(
-            f"f{m} AS (SELECT {sel('l')}l.items, l.support FROM l{m} l JOIN tot t ON TRUE{on('l', 't')} "
-            f"WHERE l.support >= CAST({ratio!r} AS DOUBLE) * t.n)"
-        )
-    union = " UNION ALL ".join(
-        f"SELECT {g}items, CAST({m} AS INTEGER) AS size, CAST(support AS BIGINT) AS support FROM f{m}"
-        for m in range(1, max_size + 1)
-    )
-    return "WITH " + ",\n".join(ctes) + "\n" + union
+    cap = f" AND len(l.items) < {max_size}" if max_size else ""
+    thr = f"CAST({ratio!r} AS DOUBLE) * t.n"
+    return f"""WITH RECURSIVE bk AS ({baskets_sql}),
+tot AS (SELECT {g}count(*) AS n FROM bk {gb}),
+f1 AS (SELECT {sel('c')}[c.x] AS items, c.support FROM
+         (SELECT {g}x, count(*) AS support FROM (SELECT {g}unnest(items) AS x FROM bk) GROUP BY {g}x) c
+       JOIN tot t ON TRUE{on('c', 't')} WHERE c.support >= {thr}),
+lv AS (
+  SELECT {g}items, support FROM f1
+  UNION ALL
+  SELECT {sel('c')}c.items, c.support FROM (
+    SELECT {sel('n')}n.items, count(*) AS support FROM (
+      SELECT DISTINCT {sel('l')}list_append(l.items, s.items[1]) AS items
+      FROM lv l JOIN f1 s ON s.items[1] > l.items[len(l.items)]{on('l', 's')}{cap}) n
+    JOIN bk ON list_has_all(bk.items, n.items){on('n', 'bk')} GROUP BY {sel('n')}n.items) c
+  JOIN tot t ON TRUE{on('c', 't')} WHERE c.support >= {thr}
+)
+SELECT {g}items, CAST(len(items) AS INTEGER) AS size, CAST(support AS BIGINT) AS support FROM lv
+"""
 
 
 COUNTED_BASKETS_SQL = f"SELECT * FROM ({CLEAN_BASKETS_SQL}) WHERE items IS NOT NULL"
 
-FREQUENT_BASKET_ITEMSETS_SQL = levelwise_sql(f"SELECT items FROM ({COUNTED_BASKETS_SQL})", 0.02, 8)
+FREQUENT_BASKET_ITEMSETS_SQL = levelwise_sql(f"SELECT items FROM ({COUNTED_BASKETS_SQL})", 0.02)
 
 APRIORI_ITEMSETS_MAX3_SQL = levelwise_sql(f"SELECT items FROM ({COUNTED_BASKETS_SQL})", 0.02, 3)
 
@@ -148,12 +142,12 @@ FROM f a JOIN f b ON a.item < b.item
 """
 
 FREQUENT_ITEMSETS_PER_STORE_SQL = levelwise_sql(
-    f"SELECT store, items FROM ({COUNTED_BASKETS_SQL}) WHERE store IS NOT NULL", 0.02, 8, group="store"
+    f"SELECT store, items FROM ({COUNTED_BASKETS_SQL}) WHERE store IS NOT NULL", 0.02, group="store"
 )
 
 SON_MONTH_CANDIDATES_SQL = f"""
 SELECT items, CAST(count(DISTINCT month) AS INTEGER) AS months FROM ({levelwise_sql(
-    f"SELECT strftime(placed_at AT TIME ZONE 'UTC', '%Y-%m') AS month, items FROM ({COUNTED_BASKETS_SQL})", 0.02, 8, group="month")})
+    f"SELECT strftime(placed_at AT TIME ZONE 'UTC', '%Y-%m') AS month, items FROM ({COUNTED_BASKETS_SQL})", 0.02, group="month")})
 GROUP BY items
 """
 
@@ -161,5 +155,5 @@ BRAND_ITEMSETS_SQL = levelwise_sql(
     """SELECT o.l_orderkey, coalesce(list_sort(list(DISTINCT p.p_brand) FILTER (WHERE p.p_brand IS NOT NULL)), []) AS items
        FROM lineitem o LEFT JOIN part p ON p.p_partkey = o.l_partkey
        WHERE o.l_orderkey IS NOT NULL GROUP BY o.l_orderkey""",
-    0.02, 6,
+    0.02,
 )
