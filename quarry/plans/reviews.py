@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators import clustering as km
+from quarry.operators import pairs
 from quarry.operators.linalg import euclidean_distance
 from quarry.operators.text import document_frequency, idf_column, letter_run_counts, term_vectors, tfidf
 from quarry.plans.cleaning import CLEAN_REVIEW_COUNTS_SQL, clean_review_counts
@@ -226,6 +227,59 @@ def review_kmeans_members(spark: SparkSession, folder: str, k: int = 10, state_d
     )
 
 
+# ---- pairwise distances and agglomerative clustering -------------------------------------
+
+
+def review_distances_within_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine distance of every two reviews of one product, pairs sharing no term included."""
+    owners = review_products(spark, folder).select("id", "product_id")
+    packed = pairs.packed_vectors(review_vectors(spark, folder), owners).join(owners, "id")
+    d = pairs.pair_distances(packed, "product_id")
+    return d.select("product_id", F.col("a").alias("review_a"), F.col("b").alias("review_b"), "distance")
+
+
+def closest_review_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest two reviews by cosine distance, ties to the smallest (review_a, review_b)."""
+    ids = review_ids(spark, folder)
+    packed = pairs.packed_vectors(review_vectors(spark, folder), ids).withColumn("g", F.lit(0).cast("long"))
+    best = pairs.closest_pair(packed, "g")
+    return best.select(F.col("a").alias("review_a"), F.col("b").alias("review_b"), "distance")
+
+
+def approx_review_agglomerative(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Agglomerative clustering of all reviews by rounds of mutual-nearest-pair merges.
+
+    Each round finds every cluster's nearest cluster by centroid cosine distance and
+    merges all mutual nearest pairs at once (the smallest ones first, never going
+    below k clusters). A cluster is kept as the sum of its members' vectors, which
+    has the centroid's direction. Exact centroid linkage merges one pair per round;
+    merging many at once takes O(log N) rounds instead of N - k but can differ from
+    it, because a merge may bring the new centroid closer to a third cluster.
+    Returns (review_id, cluster) with cluster = the smallest member review_id.
+    """
+    ids = review_ids(spark, folder)
+    members = ids.select(F.col("id").alias("review_id"), F.col("id").alias("cluster")).checkpoint()
+    sums = review_vectors(spark, folder).checkpoint()
+    n = members.select("cluster").distinct().count()
+    while n > k:
+        clusters = members.select(F.col("cluster").alias("id")).distinct()
+        packed = pairs.packed_vectors(sums, clusters).withColumn("g", F.lit(0).cast("long"))
+        nn = pairs.nearest_neighbours(packed, "g").select("id", "nn", "distance")
+        back = nn.select(F.col("id").alias("nn"), F.col("nn").alias("id"))
+        mutual = nn.join(back, ["id", "nn"], "left_semi").where(F.col("id") < F.col("nn"))
+        chosen = mutual.orderBy("distance", "id").limit(n - k)
+        remap = chosen.select(F.col("nn").alias("cluster"), F.col("id").alias("into"))
+        members = members.join(remap, "cluster", "left").select(
+            "review_id", F.coalesce("into", "cluster").alias("cluster")
+        ).checkpoint()
+        relabel = sums.join(remap.withColumnRenamed("cluster", "id"), "id", "left").select(
+            F.coalesce("into", "id").alias("id"), "dim", "w"
+        )
+        sums = relabel.groupBy("id", "dim").agg(F.sum("w").alias("w")).checkpoint()
+        n = members.select("cluster").distinct().count()
+    return members
+
+
 # ---- shared tables ---------------------------------------------------------------------
 
 
@@ -349,3 +403,43 @@ moved AS (SELECT a.cluster, v.term_id, sum(v.w) / n.n AS w FROM a JOIN v USING (
 kept AS (SELECT st.cluster, v.term_id, v.w FROM st JOIN v USING (review_id) WHERE st.cluster NOT IN (SELECT cluster FROM n))
 SELECT cluster, term_id, w FROM moved WHERE w <> 0 UNION ALL SELECT cluster, term_id, w FROM kept
 """
+
+_REVIEW_PAIR_PARTS = f"""
+v AS ({REVIEW_TFIDF_SQL}),
+r AS (SELECT DISTINCT review_id, product_id FROM reviews),
+nv AS (SELECT review_id, sqrt(sum(w * w)) AS nrm FROM v GROUP BY review_id)
+"""
+
+REVIEW_DISTANCES_WITHIN_PRODUCT_SQL = f"""
+WITH {_REVIEW_PAIR_PARTS},
+vp AS (SELECT v.*, r.product_id FROM v JOIN r USING (review_id)),
+pr AS (SELECT x.product_id, x.review_id AS a, y.review_id AS b
+       FROM r x JOIN r y ON x.product_id = y.product_id AND x.review_id < y.review_id),
+d AS (SELECT x.review_id AS a, y.review_id AS b, sum(x.w * y.w) AS dot
+      FROM vp x JOIN vp y ON x.product_id = y.product_id AND x.term_id = y.term_id AND x.review_id < y.review_id
+      GROUP BY 1, 2)
+SELECT pr.product_id, pr.a AS review_a, pr.b AS review_b,
+       CASE WHEN na.nrm IS NULL OR nb.nrm IS NULL THEN 0.0
+            ELSE 1 - greatest(least(coalesce(d.dot, 0) / (na.nrm * nb.nrm), 1.0), -1.0) END AS distance
+FROM pr LEFT JOIN d USING (a, b)
+LEFT JOIN nv na ON na.review_id = pr.a LEFT JOIN nv nb ON nb.review_id = pr.b
+"""
+
+CLOSEST_REVIEW_PAIR_SQL = f"""
+WITH {_REVIEW_PAIR_PARTS},
+ids AS (SELECT DISTINCT review_id FROM r),
+shared AS (SELECT x.review_id AS a, y.review_id AS b,
+                  1 - greatest(least(sum(x.w * y.w) / (any_value(na.nrm) * any_value(nb.nrm)), 1.0), -1.0) AS distance
+           FROM v x JOIN v y ON x.term_id = y.term_id AND x.review_id < y.review_id
+           JOIN nv na ON na.review_id = x.review_id JOIN nv nb ON nb.review_id = y.review_id
+           GROUP BY 1, 2),
+zero AS (SELECT review_id AS z FROM ids WHERE review_id NOT IN (SELECT review_id FROM nv)),
+zero_pairs AS (SELECT least(z, m) AS a, greatest(z, m) AS b, 0.0 AS distance
+               FROM zero, LATERAL (SELECT min(review_id) AS m FROM ids WHERE review_id <> z)),
+far AS (SELECT min(review_id) AS a, (SELECT min(review_id) FROM ids WHERE review_id > (SELECT min(review_id) FROM ids)) AS b,
+               1.0 AS distance FROM ids)
+SELECT a AS review_a, b AS review_b, distance
+FROM (SELECT * FROM shared UNION ALL SELECT * FROM zero_pairs UNION ALL SELECT * FROM far)
+WHERE b IS NOT NULL
+ORDER BY distance, a, b LIMIT 1
+"""
