@@ -247,14 +247,16 @@ def closest_review_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_review_agglomerative(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Agglomerative clustering of all reviews by rounds of mutual-nearest-pair merges.
-
-    Each round finds every cluster's nearest cluster by centroid cosine distance and
-    merges all mutual nearest pairs at once (the smallest ones first, never going
-    below k clusters). A cluster is kept as the sum of its members' vectors, which
-    has the centroid's direction. Exact centroid linkage merges one pair per round;
-    merging many at once takes O(log N) rounds instead of N - k but can differ from
-    it, because a merge may bring the new centroid closer to a third cluster.
+    """Agglomerative clustering of all reviews in rounds of nearest-neighbour merges.
+
+    Each round finds every cluster's nearest cluster by centroid cosine distance.
+    Every mutual nearest pair merges, and so does every cluster whose nearest
+    neighbour is a member of such a pair: it joins that pair in the same round. The
+    closest joins go first and the round stops at k clusters. Exact centroid
+    linkage merges one pair per step, N - k sequential steps; here one large
+    centroid that is nearest to many clusters absorbs them together, so the number
+    of rounds stays small, at the price of differing from the exact merge order.
+    A cluster is kept as the sum of its members' vectors (the centroid's direction).
     Returns (review_id, cluster) with cluster = the smallest member review_id.
     """
     ids = review_ids(spark, folder)
@@ -264,11 +266,18 @@ def approx_review_agglomerative(spark: SparkSession, folder: str, k: int = 5) ->
     while n > k:
         clusters = members.select(F.col("cluster").alias("id")).distinct()
         packed = pairs.packed_vectors(sums, clusters).withColumn("g", F.lit(0).cast("long"))
-        nn = pairs.nearest_neighbours(packed, "g").select("id", "nn", "distance")
+        nn = pairs.nearest_neighbours(packed, "g").select("id", "nn", "distance").checkpoint()
         back = nn.select(F.col("id").alias("nn"), F.col("nn").alias("id"))
-        mutual = nn.join(back, ["id", "nn"], "left_semi").where(F.col("id") < F.col("nn"))
-        chosen = mutual.orderBy("distance", "id").limit(n - k)
-        remap = chosen.select(F.col("nn").alias("cluster"), F.col("id").alias("into"))
+        mutual = nn.join(back, ["id", "nn"], "left_semi")
+        roots = mutual.select("id", F.least("id", "nn").alias("root"))
+        partners = mutual.where(F.col("id") > F.col("nn")).select(
+            F.col("id").alias("cluster"), F.col("nn").alias("into"), "distance"
+        )
+        followers = nn.join(roots.select(F.col("id").alias("_m")), F.col("id") == F.col("_m"), "left_anti").join(
+            roots.select(F.col("id").alias("nn"), "root"), "nn"
+        ).select(F.col("id").alias("cluster"), F.col("root").alias("into"), "distance")
+        joins = partners.unionByName(followers)
+        remap = joins.orderBy("distance", "cluster").limit(n - k).select("cluster", "into").checkpoint()
         members = members.join(remap, "cluster", "left").select(
             "review_id", F.coalesce("into", "cluster").alias("cluster")
         ).checkpoint()
@@ -276,7 +285,7 @@ def approx_review_agglomerative(spark: SparkSession, folder: str, k: int = 5) ->
             F.coalesce("into", "id").alias("id"), "dim", "w"
         )
         sums = relabel.groupBy("id", "dim").agg(F.sum("w").alias("w")).checkpoint()
-        n = members.select("cluster").distinct().count()
+        n -= remap.count()
     return members
 
 
