@@ -286,7 +286,8 @@ def approx_review_agglomerative(spark: SparkSession, folder: str, k: int = 5) ->
         )
         sums = relabel.groupBy("id", "dim").agg(F.sum("w").alias("w")).checkpoint()
         n -= remap.count()
-    return members
+    labels = members.groupBy("cluster").agg(F.min("review_id").alias("label"))
+    return members.join(labels, "cluster").select("review_id", F.col("label").alias("cluster"))
 
 
 # ---- shared tables ---------------------------------------------------------------------
