@@ -112,36 +112,19 @@ def product_vector_drift(spark: SparkSession, folder: str) -> DataFrame:
 def product_centroid_cosine(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five most cosine-similar products by review centroid; pairs sharing no term score 0.
 
-    Positive cosines come from a join on the term. A product with fewer than k
-    positive partners is topped up, in id order, from the other non-zero products,
-    which all score 0 against it; only the first k + 1 products by id can be needed.
+    All pairs of products with a non-zero centroid are scored by blocked dense
+    products, so pairs without a shared term need no separate fill and a term
+    common to almost every product does not blow up a join on terms.
     """
     cents = review_centroid_by_product(spark, folder).select(
         F.col("product_id").alias("id"), F.col("term_id").alias("dim"), "w"
-    )
-    nrm = cents.groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    x = cents.join(nrm, "id").select("id", "dim", (F.col("w") / F.col("norm")).alias("u"))
-    dots = (
-        x.select(F.col("id").alias("a"), "dim", F.col("u").alias("ua"))
-        .join(x.select(F.col("id").alias("b"), "dim", F.col("u").alias("ub")), "dim")
-        .where(F.col("a") != F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.sum(F.col("ua") * F.col("ub")).alias("score"))
-    )
-    products = nrm.select("id")
-    first = [r["id"] for r in products.orderBy("id").limit(k + 1).collect()]
-    fill = (
-        products.select(F.col("id").alias("a"), F.explode(F.array(*[F.lit(i) for i in first])).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .join(dots.select("a", "b"), ["a", "b"], "left_anti")
-        .select("a", "b", F.lit(0.0).alias("score"))
-    )
-    edges = dots.unionByName(fill)
-    w = Window.partitionBy("a").orderBy(F.desc("score"), F.asc("b"))
-    top = edges.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ).where(F.col("w") != 0)
+    ids = cents.select("id").distinct()
+    packed = pairs.packed_vectors(cents, ids).withColumn("g", F.lit(0).cast("long"))
+    top = pairs.nearest_k(packed, "g", k)
     return top.select(
-        F.col("a").alias("product_id"), F.col("rank").cast("int").alias("rank"),
-        F.col("b").alias("other_id"), F.col("score").alias("cosine"),
+        F.col("id").alias("product_id"), F.col("rank").cast("int").alias("rank"),
+        F.col("nn").alias("other_id"), "cosine",
     )
 
 
