@@ -100,3 +100,37 @@ def euclidean_distance(x: DataFrame, y: DataFrame, key: str = "id") -> DataFrame
     )
     diff = F.coalesce(F.col("xw"), F.lit(0.0)) - F.coalesce(F.col("yw"), F.lit(0.0))
     return joined.groupBy(key).agg(F.sqrt(F.sum(diff * diff)).alias("distance"))
+
+
+def row_pairs(cells: DataFrame, row: str, col: str, val: str, block_size: int = 4000) -> DataFrame:
+    """(a, b, x, y) for every two entries (a, x), (b, y) of one row with a < b.
+
+    This is the inner join of RᵀR without its hot-row problem. A row with n entries
+    is cut into B = ceil(n / block_size) hash blocks. Entries of block i meet those
+    of block j (i <= j) in cell (row, i, j): the left side is block i copied to
+    cells (i, j >= i), the right side block j copied to cells (i <= j, j). No task
+    sees more than block_size² entry pairs, however many entries one row holds.
+    """
+    sizes = cells.groupBy(row).agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("_nb"))
+    tagged = cells.select(row, col, val).join(sizes, row).withColumn(
+        "_blk", F.pmod(F.xxhash64(col), F.col("_nb")).cast("int")
+    )
+    left = tagged.select(
+        F.col(row).alias("_r"), F.col("_blk").alias("_lo"),
+        F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_hi"),
+        F.col(col).alias("_a"), F.col(val).alias("_x"),
+    )
+    right = tagged.select(
+        F.col(row).alias("_r"), F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_lo"),
+        F.col("_blk").alias("_hi"), F.col(col).alias("_b"), F.col(val).alias("_y"),
+    )
+    joined = left.join(right, ["_r", "_lo", "_hi"]).where(
+        (F.col("_lo") != F.col("_hi")) | (F.col("_a") < F.col("_b"))
+    ).where(F.col("_a") != F.col("_b"))
+    swap = F.col("_a") > F.col("_b")
+    return joined.select(
+        F.when(swap, F.col("_b")).otherwise(F.col("_a")).alias("a"),
+        F.when(swap, F.col("_a")).otherwise(F.col("_b")).alias("b"),
+        F.when(swap, F.col("_y")).otherwise(F.col("_x")).alias("x"),
+        F.when(swap, F.col("_x")).otherwise(F.col("_y")).alias("y"),
+    )
