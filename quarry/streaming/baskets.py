@@ -30,6 +30,7 @@ CHANGE_SCHEMA = StructType([
     StructField("sign", IntegerType()),
 ])
 
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
@@ -48,6 +49,11 @@ def _order_key(row) -> tuple:
     return (_opt(row["received_us"]), _opt(row["user_id"]), _opt(row["store"]), _opt(row["placed_us"]), items)
 
 
+def _as_tuples(v):
+    """JSON turns the stored sort key's tuples into lists; turn them back."""
+    return tuple(_as_tuples(x) for x in v) if isinstance(v, list) else v
+
+
 def _basket_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     best = None
     for pdf in batches:
@@ -57,14 +63,14 @@ def _basket_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
                 best = (k, row)
     old = json.loads(state.get[0]) if state.exists else None
     new_key = best[0]
-    if old is not None and tuple_key(old["k"]) >= new_key:
+    if old is not None and _as_tuples(old["k"]) >= new_key:
         return
     out = []
-    if old is not None and old["items"] is not None:
+    if old is not None and old["items"] is not None and old["day"] is not None:
         out.append({"basket_id": key[0], "day": pd.Timestamp(old["day"]).date(), "items": old["items"], "sign": -1})
     row = best[1]
     items = None if row["items"] is None else [int(x) for x in row["items"]]
-    day = None if row["day"] is None else pd.Timestamp(row["day"]).date()
+    day = None if pd.isna(row["day"]) else pd.Timestamp(row["day"]).date()
     if items is not None and day is not None:
         out.append({"basket_id": key[0], "day": day, "items": items, "sign": 1})
     state.update((json.dumps({"k": new_key, "items": items, "day": None if day is None else day.isoformat()}),))
@@ -72,11 +78,6 @@ def _basket_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         yield pd.DataFrame(out, columns=["basket_id", "day", "items", "sign"])
 
 
-def tuple_key(v):
-    """JSON turns the stored sort key's tuples into lists; turn them back."""
-    return tuple(tuple_key(x) for x in v) if isinstance(v, list) else v
-
-
 def basket_changes(stream: DataFrame) -> DataFrame:
     """Signed content changes (basket_id, day, items, sign) of a basket delivery stream."""
     prepared = stream.select(
