@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.session import shared_dir
 from quarry.sources.state import finished_steps, mark_finished, read_marker
@@ -212,56 +213,52 @@ def als(
 # ---- recommendation --------------------------------------------------------------------
 
 
-def top_unrated(
-    rows: DataFrame, cols: DataFrame, rated: DataFrame, k: int = 10, chunk: int = 200_000
-) -> DataFrame:
+def top_unrated(rows: DataFrame, cols: DataFrame, rated: DataFrame, k: int = 10, block: int = 2000) -> DataFrame:
     """For each row id, the k columns it has not rated with the highest P[r]·Q[c].
 
-    The column factors are scored in chunks of at most `chunk` ids, each shipped to
-    the tasks as a small NumPy matrix; every task scores its rows against the chunk
-    with one matrix product and keeps the best k + (number of the row's rated cells),
-    which must contain the best k unrated. An anti-join with the rated cells and a
-    ranked window then give the answer. Ties go to the smaller column id.
+    Rows and columns are hashed into blocks of about `block` ids. Each (row block,
+    column block) cell is one group: every row is copied to all column blocks and
+    every column to all row blocks, then the cell scores its rows against its
+    columns with one dense matrix product. A row keeps its best k + (number of its
+    rated cells) columns of the cell, which must contain its best k unrated ones;
+    an anti-join with the rated cells and a ranked window then give the answer.
+    No task holds more than one block of each side. Ties go to the smaller column id.
     """
-    spark = rows.sparkSession
     counts = rated.groupBy(F.col("r").alias("id")).agg(F.count("*").alias("n_rated"))
     users = rows.join(counts, "id", "left").select("id", "f", F.coalesce("n_rated", F.lit(0)).alias("n_rated"))
-    n_chunks = max(1, -(-cols.count() // chunk))
-    pieces = []
-    for i in range(n_chunks):
-        local = cols.where(F.pmod(F.xxhash64("id"), F.lit(n_chunks)) == i).collect()
-        ids = np.array([r["id"] for r in local], dtype=np.int64)
-        mat = np.array([r["f"] for r in local], dtype=np.float64)
-        order = np.argsort(ids, kind="stable")
-        ids, mat = ids[order], mat[order]
-        pieces.append(_score_chunk(users, spark.sparkContext.broadcast((ids, mat)), k))
-    cand = pieces[0]
-    for p in pieces[1:]:
-        cand = cand.unionByName(p)
-    cand = cand.join(rated.select(F.col("r").alias("id"), F.col("c").alias("col")), ["id", "col"], "left_anti")
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("col"))
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
+    n_rb = max(1, -(-users.count() // block))
+    n_cb = max(1, -(-cols.count() // block))
+    user_side = users.select(
+        F.pmod(F.xxhash64("id"), F.lit(n_rb)).alias("rb"), F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))).alias("cb"),
+        "id", "f", "n_rated", F.lit(True).alias("is_row"),
+    )
+    col_side = cols.select(
+        F.explode(F.sequence(F.lit(0), F.lit(n_rb - 1))).alias("rb"), F.pmod(F.xxhash64("id"), F.lit(n_cb)).alias("cb"),
+        "id", "f", F.lit(0).cast("long").alias("n_rated"), F.lit(False).alias("is_row"),
+    )
 
-def _score_chunk(users: DataFrame, shared, k: int) -> DataFrame:
-    def score(batches):
+    def cell(pdf):
         import pandas as pd
 
-        ids, mat = shared.value
-        for b in batches:
-            out_id, out_col, out_score = [], [], []
-            for uid, f, n_rated in zip(b["id"], b["f"], b["n_rated"]):
-                s = mat @ np.asarray(f, dtype=np.float64)
-                keep = min(len(ids), k + int(n_rated))
-                top = np.lexsort((ids, -s))[:keep]
-                out_id.append(np.full(keep, uid, dtype=np.int64))
-                out_col.append(ids[top])
-                out_score.append(s[top])
-            if out_id:
-                yield pd.DataFrame({
-                    "id": np.concatenate(out_id), "col": np.concatenate(out_col), "score": np.concatenate(out_score)
-                })
-
-    return users.mapInPandas(score, "id long, col long, score double")
+        r, c = pdf[pdf["is_row"]], pdf[~pdf["is_row"]]
+        if len(r) == 0 or len(c) == 0:
+            return pd.DataFrame({"id": [], "col": [], "score": []})
+        col_ids = c["id"].to_numpy(dtype=np.int64)
+        q = np.stack([np.asarray(f, dtype=np.float64) for f in c["f"]])
+        p = np.stack([np.asarray(f, dtype=np.float64) for f in r["f"]])
+        scores = p @ q.T
+        out_id, out_col, out_score = [], [], []
+        for i, (uid, n_rated) in enumerate(zip(r["id"].to_numpy(), r["n_rated"].to_numpy())):
+            keep = min(len(col_ids), k + int(n_rated))
+            top = np.lexsort((col_ids, -scores[i]))[:keep]
+            out_id.append(np.full(keep, uid, dtype=np.int64))
+            out_col.append(col_ids[top])
+            out_score.append(scores[i, top])
+        return pd.DataFrame({
+            "id": np.concatenate(out_id), "col": np.concatenate(out_col), "score": np.concatenate(out_score)
+        })
+
+    cand = user_side.unionByName(col_side).groupBy("rb", "cb").applyInPandas(cell, "id long, col long, score double")
+    cand = cand.join(rated.select(F.col("r").alias("id"), F.col("c").alias("col")), ["id", "col"], "left_anti")
+    w = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("col"))
+    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

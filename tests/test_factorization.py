@@ -89,10 +89,29 @@ def test_top_unrated_against_brute_force(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.5]), (2, [0.0, 0.0]), (3, [-1.0, 2.0])], "id long, f array<double>")
     cols = spark.createDataFrame([(i, [float(i % 3), float(i % 5) - 2]) for i in range(10, 30)], "id long, f array<double>")
     rated = spark.createDataFrame([(1, 12), (1, 13), (3, 29)], "r long, c long")
-    got = mf.top_unrated(rows, cols, rated, k=4, chunk=7).collect()
+    got = mf.top_unrated(rows, cols, rated, k=4, block=2).collect()
     cf = {r["id"]: np.array(r["f"]) for r in cols.collect()}
     seen = {(1, 12), (1, 13), (3, 29)}
     for u, f in [(1, [1.0, 0.5]), (2, [0.0, 0.0]), (3, [-1.0, 2.0])]:
         cand = sorted((-(np.array(f) @ q), c) for c, q in cf.items() if (u, c) not in seen)[:4]
         mine = sorted((r["rank"], r["col"]) for r in got if r["id"] == u)
         assert [c for _, c in mine] == [c for _, c in cand]
+
+
+def test_recommendations_against_brute_force(spark, small):
+    from quarry.plans import ratings
+
+    got = ratings.recommend_products_uv(spark, small).collect()
+    model = ratings._uv(spark, small)
+    P = {r["id"]: np.array(r["f"]) for r in model.rows.collect()}
+    Q = {r["id"]: np.array(r["f"]) for r in model.cols.collect()}
+    rated = {(r["r"], r["c"]) for r in ratings.rating_cells(spark, small).collect()}
+    mine = {}
+    for r in got:
+        mine.setdefault(r["user_id"], []).append((r["rank"], r["product_id"], r["score"]))
+    assert set(mine) == set(P)
+    for u, p in P.items():
+        want = sorted((-(p @ q), c) for c, q in Q.items() if (u, c) not in rated)[:10]
+        have = sorted(mine[u])
+        assert [c for _, c, _ in have] == [c for _, c in want]
+        assert [s for _, _, s in have] == pytest.approx([-s for s, _ in want], rel=1e-9)
