@@ -46,12 +46,13 @@ def clean_review_counts_df(review_terms: DataFrame, reviews: DataFrame, terms: D
 
 
 def merged_wishlists(wishlists: DataFrame) -> DataFrame:
-    """One set of distinct products per user over all of the user's wishlist rows."""
-    merged = wishlists.groupBy("user_id").agg(
-        F.array_sort(
-            F.array_distinct(F.flatten(F.collect_list(canonical_items(F.col("items")))))
-        ).alias("items")
-    )
+    """One set of distinct products per user over all of the user's wishlist rows.
+
+    (user, item) pairs are de-duplicated before grouping, so a user's array is
+    bounded by the distinct products saved, not by how many rows repeat them.
+    """
+    pairs = wishlists.select("user_id", F.explode(canonical_items(F.col("items"))).alias("item")).distinct()
+    merged = pairs.groupBy("user_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
     return merged.where(F.size("items") > 0).select(
         "user_id", "items", F.size("items").alias("n_items")
     )
