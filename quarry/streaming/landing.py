@@ -1,7 +1,8 @@
 """Continuous ingest of landed text lines into typed per-feed tables and quarantine.
 
 The state store keeps the latest landing of every (file_name, line_no); in update
-mode a batch emits only lines that are new or landed again. Each emitted line is
+mode a batch emits only lines that are new or landed again. The batch is written
+once (so the stateful step runs once per batch) and read back; each line is then
 parsed by its feed's rule and written, tagged with the batch, to the feed's table,
 to quarantine if rejected, and to a line log. A line landed again supersedes its
 earlier version: readers keep, per line, only rows of the latest batch that wrote it.
@@ -51,22 +52,25 @@ def start_landing_ingest(stream: DataFrame, root: str, available_now: bool = Tru
         *_KEY, F.col("b.feed").alias("feed"), F.col("b.line").alias("line")
     )
 
+    typed_types = {n: t for fields in FEED_SCHEMAS.values() for n, t in fields}
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        judged = []
-        for feed, (parse, cols) in FEED_TABLES.items():
-            parsed = parse(batch.where(F.col("feed") == feed))
-            write_batch(parsed.where("valid").select(*_KEY, *cols), root, feed, batch_id)
-            judged.append(parsed.select(*_KEY, "feed", "line", "valid"))
-        headers = batch.where((F.col("feed") == "docword") & (F.col("line_no") <= 3)).select(
+        spark = batch.sparkSession
+        write_batch(batch, root, "landed", batch_id)
+        batch = spark.read.parquet(f"{root}/landed/batch_id={batch_id}")
+        typed, lines = None, batch.where((F.col("feed") == "docword") & (F.col("line_no") <= 3)).select(
             *_KEY, "feed", "line", F.lit(None).cast("boolean").alias("valid")
         )
-        lines = headers
-        for j in judged:
-            lines = lines.unionByName(j)
-        lines = lines.persist()
+        for feed, (parse, cols) in FEED_TABLES.items():
+            parsed = parse(batch.where(F.col("feed") == feed))
+            row = parsed.where("valid").select(
+                *_KEY, "feed",
+                *[F.col(n) if n in cols else F.lit(None).cast(t).alias(n) for n, t in typed_types.items()],
+            )
+            typed = row if typed is None else typed.unionByName(row)
+            lines = lines.unionByName(parsed.select(*_KEY, "feed", "line", "valid"))
+        typed.write.mode("overwrite").partitionBy("feed").parquet(f"{root}/typed/batch_id={batch_id}")
         write_batch(lines, root, "lines", batch_id)
-        write_batch(lines.where(F.col("valid") == F.lit(False)).select("feed", *_KEY, "line"), root, "quarantine", batch_id)
-        lines.unpersist()
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -87,7 +91,17 @@ def _current(spark: SparkSession, root: str, name: str, schema: StructType) -> D
 
 def feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Typed valid rows of one feed; for ratings, the highest line_no of each cell and file."""
-    rows = _current(spark, root, feed, _schema(FEED_SCHEMAS[feed]))
+    fields = FEED_SCHEMAS[feed]
+    path = f"{root}/typed"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        log = spark.read.option("basePath", path).parquet(path).where(F.col("feed") == feed)
+        log = log.select(*_KEY, *[n for n, _ in fields], F.col("batch_id").cast("long").alias("batch_id"))
+        rows = log.join(_current_batches(spark, root), [*_KEY, "batch_id"], "left_semi").select(
+            *_KEY, *[n for n, _ in fields]
+        )
+    else:
+        rows = spark.createDataFrame([], _schema(fields))
     if feed != "ratings":
         return rows
     best = rows.groupBy("file_name", "row", "col").agg(F.max(F.struct("line_no", "stars")).alias("b"))
@@ -95,9 +109,9 @@ def feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    schema = StructType([StructField("feed", _STR), StructField("file_name", _STR),
-                         StructField("line_no", _LONG), StructField("line", _STR)])
-    return _current(spark, root, "quarantine", schema)
+    """Rejected lines with their text exactly as landed (latest landing of each line)."""
+    lines = _current(spark, root, "lines", LINE_SCHEMA)
+    return lines.where(F.col("valid") == F.lit(False)).select("feed", *_KEY, "line")
 
 
 def line_tallies(spark: SparkSession, root: str) -> DataFrame:
