@@ -53,10 +53,14 @@ def marks(content: np.ndarray, offsets: np.ndarray, length: int, mark: int) -> t
 
 
 def _marked(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """For each mark in (row, text): its hash, a hash of all bytes of the strings that it may stand for, and where these lie."""
+    """For each mark in (row, text): its hash, a hash of all bytes of the strings that it may stand for, and where these lie.
+
+    `copies` is 2 where a batch has the same surroundings more than once. Only the first of them
+    keeps its mark: the others are already known to be repeated, and are dealt out evenly.
+    """
     mark = int(length * MARKED) or 1
     for batch in batches:
-        at = 0
+        at, found = 0, [np.zeros((5, 0), np.int64)]
         for content, offsets in pieces(batch.column(1)):
             rows = batch.column(0).to_numpy()[at : at + len(offsets) - 1]
             at += len(rows)
@@ -66,11 +70,19 @@ def _marked(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             stop = np.minimum(offsets[row + 1], place + length)
             view = memoryview(content)
             around = [xxhash.xxh3_64_intdigest(view[a:b], i) for a, b, i in zip(start.tolist(), stop.tolist(), (place - start).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(np.array(around, np.uint64).view(np.int64)), pa.array(rows[row]),
-                 pa.array((start - offsets[row]).astype(np.int32)), pa.array((stop - offsets[row]).astype(np.int32))],
-                ["mark", "around", "row", "start", "stop"],
-            )
+            found.append(np.stack([hashes.view(np.int64), np.array(around, np.uint64).view(np.int64), rows[row], start - offsets[row], stop - offsets[row]]))
+        hashes, around, rows, start, stop = np.concatenate(found, axis=1)
+        order = np.lexsort((around, hashes))
+        same = (hashes[order][1:] == hashes[order][:-1]) & (around[order][1:] == around[order][:-1])
+        copies = np.ones(len(order), np.int32)
+        copies[order[1:][same]] = copies[order[:-1][same]] = 2
+        later = order[1:][same]
+        spread = (rows[later].astype(np.uint64) << np.uint64(32)) + start[later].astype(np.uint64)
+        hashes[later] = (spread * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashes), pa.array(around), pa.array(rows), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(copies)],
+            ["mark", "around", "row", "start", "stop", "copies"],
+        )
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], many: int = 0) -> Iterator[list[np.ndarray]]:
@@ -93,11 +105,11 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Where all that lies around a mark occurs again, it is repeated as a whole: cell is null. Where
     equal marks have different surroundings, one of each kind goes on to be sorted with the others of its cell.
     """
-    for mark, around, row, start, stop in _whole_groups(batches):
+    for mark, around, row, start, stop, known in _whole_groups(batches):
         head = np.r_[True, (mark[1:] != mark[:-1]) | (around[1:] != around[:-1])]
         kind = np.cumsum(head) - 1
         firsts = np.flatnonzero(head)
-        copies = np.bincount(kind)
+        copies = np.bincount(kind, known)
         group = np.cumsum(np.r_[True, mark[firsts][1:] != mark[firsts][:-1]]) - 1
         kinds, alone = np.bincount(group), np.bincount(group, copies == 1)
         again = np.flatnonzero(copies[kind] > 1)
@@ -182,7 +194,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     shared_dir(docs.sparkSession)
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
     texts = rows.select("_row", F.col(text).alias("text"))
-    marked = texts.mapInArrow(partial(_marked, length=length), "mark long, around long, row long, start int, stop int")
+    marked = texts.mapInArrow(partial(_marked, length=length), "mark long, around long, row long, start int, stop int, copies int")
     sorted_marks = marked.repartition("mark").sortWithinPartitions("mark", "around")
     found = sorted_marks.mapInArrow(_sorted_out, "cell long, row long, start int, stop int").checkpoint()
     asked = found.where("cell IS NOT NULL").withColumnRenamed("row", "_row")
