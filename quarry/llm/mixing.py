@@ -16,7 +16,7 @@ from quarry.session import shared_dir
 #: Golden ratio: its multiples, modulo 1, fall evenly at every length of the schedule.
 GOLDEN = 0.6180339887498949
 #: Rows that one window sorts, about.
-SHARD = 50_000
+SHARD = 4_000
 
 
 class Mix(NamedTuple):
