@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.times import utc_month
 from quarry.operators import itemsets as fi
 from quarry.plans.cleaning import CLEAN_BASKETS_SQL, latest_baskets
-from quarry.session import shared_dir
+from quarry.session import run_folder, shared_dir
 from quarry.sources.text import write_itemsets
 from quarry.tables import table
 
@@ -22,11 +23,9 @@ def frequent_items(spark: SparkSession, folder: str, ratio: float = 0.02) -> Dat
 
 
 def frequent_basket_itemsets(spark: SparkSession, folder: str, ratio: float = 0.02, out: str | None = None) -> DataFrame:
-    """All frequent itemsets of the baskets; with `out`, also one text line per itemset."""
-    found = fi.frequent_itemsets(counted_baskets(spark, folder), ratio)
-    if out is not None:
-        found = found.checkpoint()
-        write_itemsets(found, out)
+    """All frequent itemsets of the baskets, also written as one text line each to `out` (by default a new run folder)."""
+    found = fi.frequent_itemsets(counted_baskets(spark, folder), ratio).checkpoint()
+    write_itemsets(found, out or run_folder(spark, "frequent-itemsets"))
     return found
 
 
@@ -42,7 +41,7 @@ def candidate_triples(spark: SparkSession, folder: str, ratio: float = 0.02) ->
 
 def son_month_candidates(spark: SparkSession, folder: str, ratio: float = 0.02) -> DataFrame:
     """First pass of two-pass mining with calendar months (UTC) as the chunks."""
-    chunked = counted_baskets(spark, folder).withColumn("month", F.date_format("placed_at", "yyyy-MM"))
+    chunked = counted_baskets(spark, folder).withColumn("month", utc_month(F.col("placed_at")))
     return fi.son_candidates(chunked, ratio, "month").select("items", F.col("chunks").alias("months"))
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import factorization as mf
 from quarry.plans.cleaning import current_ratings
+from quarry.session import run_folder
 from quarry.sources.text import write_metrics
 from quarry.tables import table
 
-TRAIN_CUTOFF = "2025-07-01 00:00:00"
+TRAIN_CUTOFF = "2025-07-01 00:00:00+00:00"
 
 
 def rating_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +32,7 @@ def _uv(spark: SparkSession, folder: str, state_dir: str | None = None) -> mf.Fa
 def uv_rmse_trace(spark: SparkSession, folder: str, state_dir: str | None = None, out: str | None = None) -> DataFrame:
     """RMSE over rated cells after each of 10 UV iterations (rank 2, from all ones)."""
     trace = _trace_df(spark, _uv(spark, folder, state_dir).trace)
-    if out is not None:
-        write_metrics(trace, "iteration", "rmse", out)
+    write_metrics(trace, "iteration", "rmse", out or run_folder(spark, "uv-rmse"))
     return trace
 
 

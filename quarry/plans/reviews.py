@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.functions.times import utc_day
 from quarry.operators import clustering as km
 from quarry.operators import pairs
 from quarry.operators.linalg import euclidean_distance
@@ -93,7 +94,7 @@ def top_terms_per_product(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 def product_vector_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Distance between each product's 2024 and 2025 review centroids."""
-    owners = review_products(spark, folder).withColumn("year", F.year("written_at")).where(
+    owners = review_products(spark, folder).withColumn("year", F.year(utc_day(F.col("written_at")))).where(
         F.col("year").isin(2024, 2025)
     )
     cents = _centroids(review_vectors(spark, folder), owners, ["product_id", "year"])
@@ -268,7 +269,10 @@ def approx_review_agglomerative(spark: SparkSession, folder: str, k: int = 5) ->
             F.coalesce("into", "id").alias("id"), "dim", "w"
         )
         sums = relabel.groupBy("id", "dim").agg(F.sum("w").alias("w")).checkpoint()
-        n -= remap.count()
+        merged = remap.count()
+        if not merged:
+            raise RuntimeError(f"no two of the {n} clusters left are each other's nearest")
+        n -= merged
     labels = members.groupBy("cluster").agg(F.min("review_id").alias("label"))
     return members.join(labels, "cluster").select("review_id", F.col("label").alias("cluster"))
 

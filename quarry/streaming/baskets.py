@@ -14,12 +14,13 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StructField, StructType
 
+from quarry.functions.times import utc_day
 from quarry.functions.arrays import canonical_items
 from quarry.streaming.log import read_log, write_batch
 
@@ -31,11 +32,6 @@ CHANGE_SCHEMA = StructType([
 ])
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _opt(v) -> tuple:
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return (0,)
@@ -121,7 +117,7 @@ def start_item_pair_counts(stream: DataFrame, root: str, available_now: bool = T
     changes = basket_changes(stream)
     a = changes.select("basket_id", "items", "sign", F.posexplode("items").alias("pa", "item_a"))
     pairs = a.select(
-        "item_a", "sign", F.explode(F.slice("items", F.col("pa") + 2, F.lit(1 << 30))).alias("item_b")
+        "item_a", "sign", F.explode(F.slice("items", F.col("pa") + 2, F.size("items"))).alias("item_b")
     ).where(F.col("item_b").isNotNull())
     return _start(pairs.select("item_a", "item_b", "sign"), ["item_a", "item_b"], root, "pair_deltas", available_now)
 

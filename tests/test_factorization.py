@@ -17,30 +17,23 @@ def cells(spark, rows=SMALL):
     return spark.createDataFrame(rows, "r long, c long, v long")
 
 
-def numpy_uv(rows, n, m, f, iters):
-    M = np.full((n, m), np.nan)
-    for r, c, v in rows:
-        M[r - 1, c - 1] = v
-    U, V = np.ones((n, f)), np.ones((f, m))
-    out = []
-    for _ in range(iters):
-        for r in range(n):
-            for s in range(f):
-                js = ~np.isnan(M[r])
-                den = (V[s, js] ** 2).sum()
-                if den:
-                    resid = M[r, js] - U[r] @ V[:, js] + U[r, s] * V[s, js]
-                    U[r, s] = (V[s, js] * resid).sum() / den
-        for c in range(m):
-            for s in range(f):
-                rs = ~np.isnan(M[:, c])
-                den = (U[rs, s] ** 2).sum()
-                if den:
-                    resid = M[rs, c] - U[rs] @ V[:, c] + U[rs, s] * V[s, c]
-                    V[s, c] = (U[rs, s] * resid).sum() / den
-        P = U @ V
-        out.append(float(np.sqrt(np.nanmean((M - P) ** 2))))
-    return out
+def coordinate_trace(rows, rank, iterations):
+    """RMSE after each iteration when every factor entry in turn is the one unknown of a least-squares problem."""
+    values = np.array([v for _, _, v in rows], float)
+    sides = [np.unique([row[i] for row in rows], return_inverse=True)[1] for i in (0, 1)]
+    factors = [np.ones((side.max() + 1, rank)) for side in sides]
+    error = lambda: (factors[0][sides[0]] * factors[1][sides[1]]).sum(axis=1) - values
+    trace = []
+    for _ in range(iterations):
+        for this, other in ((0, 1), (1, 0)):
+            for owner, entry in np.ndindex(factors[this].shape):
+                own = sides[this] == owner
+                slope = factors[other][sides[other][own], entry]
+                if slope.any():
+                    step, *_ = np.linalg.lstsq(slope[:, None], -error()[own], rcond=None)
+                    factors[this][owner, entry] += step[0]
+        trace.append(float(np.sqrt(np.mean(error() ** 2))))
+    return trace
 
 
 def test_uv_trace_matches_published_values(spark):
@@ -48,7 +41,7 @@ def test_uv_trace_matches_published_values(spark):
     assert got == pytest.approx(UV_TRACE, abs=1e-4)
 
 
-def test_uv_matches_numpy_on_random_cells(spark):
+def test_uv_matches_least_squares_on_random_cells(spark):
     rnd = np.random.default_rng(5)
     rows = sorted({(int(r), int(c), int(rnd.integers(1, 6))) for r, c in rnd.integers(1, 9, size=(40, 2))})
     seen, uniq = set(), []
@@ -56,11 +49,8 @@ def test_uv_matches_numpy_on_random_cells(spark):
         if (r, c) not in seen:
             seen.add((r, c))
             uniq.append((r, c, v))
-    n = max(r for r, _, _ in uniq)
-    m = max(c for _, c, _ in uniq)
-    want = numpy_uv(uniq, n, m, 3, 5)
+    want = coordinate_trace(uniq, 3, 5)
     got = mf.uv_decompose(cells(spark, uniq), 3, 5).trace
-    # ids absent from the cells have no factors here, and do not enter numpy's RMSE either
     assert got == pytest.approx(want, rel=1e-9)
     assert all(b <= a + 1e-12 for a, b in zip(got, got[1:]))
 

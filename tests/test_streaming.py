@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from quarry.functions.times import utc_day
 from quarry.streaming import baskets as sb
 from tests.oracle import rows_of
 
@@ -61,4 +62,4 @@ def test_pair_counts_follow_amendments_across_restarts(spark):
 
 def test_utc_day_ignores_session_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 23, 30),)], "t timestamp")
-    assert df.select(sb.utc_day(F.col("t"))).first()[0] == dt.date(2025, 3, 1)
+    assert df.select(utc_day(F.col("t"))).first()[0] == dt.date(2025, 3, 1)
