@@ -99,14 +99,15 @@ def _frequencies(texts: DataFrame, items: Items) -> np.ndarray:
 
 
 def rare_seeds(items: Items, frequency: np.ndarray) -> np.ndarray:
-    """Which n-gram occurrences are seeds: in each run of WINDOW of an item, the one in the fewest texts."""
+    """Which n-gram occurrences are seeds: in each run of WINDOW of an item, the one in the fewest texts, if any text has one."""
     seed = np.zeros(len(items.gram), bool)
-    rarity = frequency[items.gram]
+    texts = frequency[items.gram]
+    rarity = np.where(texts > 0, texts, np.iinfo(np.int64).max)
     bounds = np.searchsorted(items.item, np.arange(len(items.ids) + 1))
     for a, b in zip(bounds, bounds[1:]):
         for at in range(a, max(a + 1, b - WINDOW + 1)) if b > a else ():
             seed[at + int(np.argmin(rarity[at : min(b, at + WINDOW)]))] = True
-    return seed
+    return seed & (texts > 0)
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +160,8 @@ def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
     seeds = np.flatnonzero(rare_seeds(items, _frequencies(docs.select("_text"), items)))
     seeds = seeds[np.argsort(items.gram[seeds], kind="stable")]
     numbers = items.gram[seeds]
+    if not len(seeds):
+        return docs.sparkSession.createDataFrame([], "key long, item long, score double, start int, stop int")
     known, first_seed = np.unique(numbers, return_index=True)
     first_seed = np.r_[first_seed, len(seeds)]
     lookup, seed_item, seed_place = Lookup(items.grams[known]), items.item[seeds], items.place[seeds]
