@@ -223,9 +223,10 @@ def train_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text", sampl
     Only windows around such signs leave the executors. The sample goes by a hash of each row,
     so that reruns train the same model.
     """
-    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    rows = docs.select(F.xxhash64(key, text).alias("hash"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    chosen = rows.select("hash").distinct().orderBy("hash").limit(sample)
     around = F.regexp_extract_all("text", F.lit(r"(?s).{0,60}[0-9@].{0,100}"), F.lit(0))
-    windows = chosen.orderBy(F.xxhash64("key", "text")).limit(sample).select(F.slice(around, 1, 8).alias("near"))
+    windows = rows.join(F.broadcast(chosen), "hash").select("hash", F.slice(around, 1, 8).alias("near")).distinct().orderBy("hash")
     codes, tags = labelled_windows([x for row in windows.collect() for x in row.near])
     return Tagger().fit(codes, tags) if tags.any() else None
 
