@@ -13,23 +13,28 @@ from quarry.functions.arrays import canonical_items
 from quarry.tables import table
 
 
-def latest_baskets(baskets: DataFrame) -> DataFrame:
-    """One row per basket_id: the delivery with the latest received_at, items canonical.
+BASKET = ("received_at", "user_id", "store", "placed_at", "items")
+
+
+def latest_deliveries(baskets: DataFrame) -> DataFrame:
+    """One row per basket_id, as delivered: the one with the latest received_at.
 
     Amended baskets are redelivered with a later received_at. Rows tied on it should
     be identical; if they are not, the maximum of the whole row (non-null values
     before nulls) decides, so the result never depends on row order.
     """
-    latest = baskets.groupBy("basket_id").agg(
-        F.max(F.struct("received_at", "user_id", "store", "placed_at", "items")).alias("b")
-    )
-    items = canonical_items(F.col("b.items"))
-    return latest.select(
-        "basket_id",
-        F.col("b.user_id").alias("user_id"),
-        F.col("b.store").alias("store"),
-        F.col("b.placed_at").alias("placed_at"),
-        items.alias("items"),
+    return baskets.groupBy("basket_id").agg(F.max(F.struct(*BASKET)).alias("b")).select("basket_id", "b.*")
+
+
+def latest_baskets(baskets: DataFrame) -> DataFrame:
+    """The latest delivery of each basket_id, with distinct items in order."""
+    return canonical_baskets(latest_deliveries(baskets))
+
+
+def canonical_baskets(deliveries: DataFrame) -> DataFrame:
+    items = canonical_items(F.col("items"))
+    return deliveries.select(
+        "basket_id", "user_id", "store", "placed_at", items.alias("items"),
         F.when(items.isNull(), F.lit(None).cast("int")).otherwise(F.size(items)).alias("n_items"),
     )
 
@@ -87,8 +92,8 @@ def valid_ratings(ratings: DataFrame, products: DataFrame) -> DataFrame:
     ).join(known, "product_id", "left_semi")
 
 
-def pick_current(rows: DataFrame) -> DataFrame:
-    """Per (user, product): latest rated_at, then latest loaded_at, then highest stars.
+def latest_ratings(rows: DataFrame) -> DataFrame:
+    """Per (user, product), with `loaded_at`: latest rated_at, then latest loaded_at, then highest stars.
 
     The winner is the maximum of a struct, so the choice does not depend on row
     order and repeated rows need no separate pass.
@@ -96,13 +101,11 @@ def pick_current(rows: DataFrame) -> DataFrame:
     best = rows.groupBy("user_id", "product_id").agg(
         F.max(F.struct("rated_at", "loaded_at", "stars")).alias("b")
     )
-    return best.select(
-        "user_id", "product_id", F.col("b.stars").alias("stars"), F.col("b.rated_at").alias("rated_at")
-    )
+    return best.select("user_id", "product_id", "b.*")
 
 
 def current_ratings_df(ratings: DataFrame, products: DataFrame) -> DataFrame:
-    return pick_current(valid_ratings(ratings, products))
+    return latest_ratings(valid_ratings(ratings, products)).select("user_id", "product_id", "stars", "rated_at")
 
 
 # ---- jobs over a folder of tables -------------------------------------------------

@@ -15,15 +15,15 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def finished_steps(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """Numbers n of the finished `<name>=<n>` step folders, ascending."""
+def finished_steps(spark: SparkSession, folder: str, name: str, begun: bool = False) -> list[int]:
+    """Numbers n of the finished `<name>=<n>` step folders, ascending; with `begun`, also of unfinished ones."""
     jpath, fs = _fs(spark, folder)
     if not fs.exists(jpath):
         return []
     done = []
     for st in fs.listStatus(jpath):
         base = st.getPath().getName()
-        if base.startswith(f"{name}=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_DONE")):
+        if base.startswith(f"{name}=") and (begun or fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_DONE"))):
             done.append(int(base.split("=", 1)[1]))
     return sorted(done)
 
