@@ -165,8 +165,8 @@ def assign_reviews_to_start_centres(spark: SparkSession, folder: str, k: int = 1
 def kmeans_first_round_centroids(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     vecs, ids = review_vectors(spark, folder), review_ids(spark, folder)
     start = smallest_id_centres(vecs, ids, k)
-    assignment = km.assign_to_centres(vecs, ids, start)
-    return km.mean_centres(vecs, assignment, start).select("cluster", F.col("dim").alias("term_id"), "w")
+    moved = km.kmeans_cosine(vecs, ids, start, max_rounds=1).centres
+    return moved.select("cluster", F.col("dim").alias("term_id"), "w")
 
 
 def _review_kmeans(spark: SparkSession, folder: str, k: int, state_dir: str | None) -> km.KMeansResult:
