@@ -109,10 +109,12 @@ def row_pairs(cells: DataFrame, row: str, col: str, val: str, block_size: int =
     is cut into B = ceil(n / block_size) hash blocks. Entries of block i meet those
     of block j (i <= j) in cell (row, i, j): the left side is block i copied to
     cells (i, j >= i), the right side block j copied to cells (i <= j, j). No task
-    sees more than block_size² entry pairs, however many entries one row holds.
+    sees more than block_size² entry pairs, however many entries one row holds. Only rows
+    above one block are looked up by size; there are few, so adaptive execution broadcasts them.
     """
-    sizes = cells.groupBy(row).agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("_nb"))
-    tagged = cells.select(row, col, val).join(sizes, row).withColumn(
+    sizes = cells.groupBy(row).agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("_many")).where("_many > 1")
+    counted = cells.select(row, col, val).join(sizes, row, "left")
+    tagged = counted.withColumn("_nb", F.coalesce("_many", F.lit(1))).drop("_many").withColumn(
         "_blk", F.pmod(F.xxhash64(col), F.col("_nb")).cast("int")
     )
     left = tagged.select(
