@@ -12,6 +12,7 @@ from quarry.operators import pairs
 from quarry.operators.linalg import euclidean_distance
 from quarry.operators.text import document_frequency, idf_column, letter_run_counts, term_vectors, tfidf
 from quarry.plans.cleaning import CLEAN_REVIEW_COUNTS_SQL, clean_review_counts
+from quarry.session import run_folder
 from quarry.sources.text import write_metrics
 from quarry.tables import table
 
@@ -177,16 +178,15 @@ def _review_kmeans(spark: SparkSession, folder: str, k: int, state_dir: str | No
 
 
 def review_kmeans(spark: SparkSession, folder: str, k: int = 10, state_dir: str | None = None, out: str | None = None) -> DataFrame:
-    """Final centres' non-zero counts and sizes; with `out`, one count per line by cluster."""
+    """Final centres' non-zero counts and sizes, also written as one count per line by cluster to `out` (by default a new run folder)."""
     res = _review_kmeans(spark, folder, k, state_dir)
     clusters = spark.range(k).select(F.col("id").cast("int").alias("cluster"))
     nnz = res.centres.groupBy("cluster").agg(F.count(F.when(F.col("w") != 0, 1)).alias("nnz"))
     members = res.assignment.groupBy("cluster").agg(F.count("*").alias("members"))
     table_ = clusters.join(nnz, "cluster", "left").join(members, "cluster", "left").select(
         "cluster", F.coalesce("nnz", F.lit(0)).alias("nnz"), F.coalesce("members", F.lit(0)).alias("members")
-    )
-    if out is not None:
-        write_metrics(table_, "cluster", "nnz", out, "%d")
+    ).checkpoint()
+    write_metrics(table_, "cluster", "nnz", out or run_folder(spark, "review-kmeans"), "%d")
     return table_
 
 
