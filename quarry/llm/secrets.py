@@ -6,9 +6,11 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 PERCENT = re.compile(r"(?<![^\s%])[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)+")
 ESCAPES = re.compile(r"(?<![^\s\\])[^\s\\]*+(?:\\u[0-9A-Fa-f]{4}[^\s\\]*+)+")
+PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+ESCAPES_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 MIXED = re.compile(r"[A-Za-z0-9+/_-][A-Z0-9+/_-]|[0-9]")
 #: A compressed layer is unpacked up to this many bytes, so that a crafted one can't fill a task's memory.
@@ -32,15 +36,10 @@ UNPACKED = 64 << 20
 
 
 class Layer(NamedTuple):
-    """A decoded text. `places[i]` is where its character i lies in the scanned text; one place may serve them all."""
+    """A decoded text. `place` tells where a part of it, by start and stop, lies in the text that it was decoded from."""
 
     text: str
-    places: list[tuple[int, int]]
-
-    def span(self, start: int, stop: int) -> tuple[int, int]:
-        if len(self.places) == 1:
-            return self.places[0]
-        return self.places[start][0], self.places[stop - 1][1]
+    place: Callable[[int, int], tuple[int, int]]
 
 
 def base_spans(text: str) -> list[Span]:
@@ -68,36 +67,39 @@ def _readable(data: bytes) -> str | None:
     return text if len(text) >= 8 and all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
-def _unescaped(token: str, at: list[tuple[int, int]], escape: str) -> Layer:
-    """URL or Unicode escapes of a token decoded, with the place of every character."""
+def _unescaped(text: str, start: int, stop: int, escape: re.Pattern) -> Layer:
+    """A part of a text with its URL or Unicode escapes decoded. What comes from a run of escapes lies at the whole run."""
     out: list[str] = []
-    places: list[tuple[int, int]] = []
-    for m in re.finditer(escape + r"|(?s:.)", token):
-        here = (at[m.start()][0], at[m.end() - 1][1])
-        if len(m[0]) == 1:
-            piece = m[0]
-        elif m[0][0] == "%":
+    begins, runs = [0], [(start, 0)]  # where each piece begins, where it comes from, and the length of its run of escapes
+    size, at = 0, start
+    for m in escape.finditer(text, start, stop):
+        if m[0][0] == "%":
             piece = bytes.fromhex(m[0].replace("%", "")).decode(errors="replace")
         else:
             piece = bytes.fromhex(m[0].replace("\\u", "")).decode("utf-16-be", errors="replace")
-        out.append(piece)
-        places += [here] * len(piece)
-    return Layer("".join(out), places)
+        out += [text[at : m.start()], piece]
+        size += m.start() - at
+        begins += [size, size + len(piece)]
+        runs += [(m.start(), m.end() - m.start()), (m.end(), 0)]
+        size, at = size + len(piece), m.end()
+    out.append(text[at:stop])
 
+    def place(first: int, end: int) -> tuple[int, int]:
+        i, j = bisect_right(begins, first) - 1, bisect_right(begins, end - 1) - 1
+        (a, run), (b, last_run) = runs[i], runs[j]
+        return a if run else a + first - begins[i], b + (last_run or end - begins[j])
 
-def inner_layers(layer: Layer) -> Iterator[Layer]:
-    """What one decoding step finds in a layer."""
-    text = layer.text
+    return Layer("".join(out), place)
 
-    def places(start: int, stop: int) -> list[tuple[int, int]]:
-        return layer.places * (stop - start) if len(layer.places) == 1 else layer.places[start:stop]
 
+def inner_layers(text: str) -> Iterator[Layer]:
+    """What one decoding step finds in a text."""
     if "%" in text:
         for m in PERCENT.finditer(text):
-            yield _unescaped(m[0], places(*m.span()), r"(?:%[0-9A-Fa-f]{2})+")
+            yield _unescaped(text, *m.span(), PERCENT_RUN)
     if "\\u" in text:
         for m in ESCAPES.finditer(text):
-            yield _unescaped(m[0], places(*m.span()), r"(?:\\u[0-9A-Fa-f]{4})+")
+            yield _unescaped(text, *m.span(), ESCAPES_RUN)
     for m in BASE64.finditer(text):
         if MIXED.search(m[0]):
             body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
@@ -106,45 +108,67 @@ def inner_layers(layer: Layer) -> Iterator[Layer]:
             except (binascii.Error, ValueError):
                 continue
             if inner:
-                yield Layer(inner, [layer.span(*m.span())])
+                yield Layer(inner, lambda start, stop, run=m.span(): run)
+
+
+class _Open:
+    """A text whose layers are being searched; `found` holds the spans known so far, in order."""
 
+    def __init__(self, layer: Layer, digest: bytes, depth: int):
+        self.digest, self.place = digest, layer.place
+        self.found = dict.fromkeys(base_spans(layer.text))
+        self.layers = inner_layers(layer.text)
+        self.top = depth  # the outermost text that this one leads back to
 
-class _Whole(list):
-    """Places of the scanned text itself, made when they are read."""
 
-    def __init__(self, size: int):
-        super().__init__()
-        self.size = size
+def _digest(text: str) -> bytes:
+    return xxhash.xxh3_128_digest(text.encode(errors="replace"))
 
-    def __len__(self) -> int:
-        return max(2, self.size)
 
-    def __getitem__(self, at):
-        return [(i, i + 1) for i in range(*at.indices(self.size))] if isinstance(at, slice) else (at, at + 1)
+def _all_spans(text: str) -> Iterable[Span]:
+    """Secrets of a text and of all layers in it, where they lie in the text.
+
+    Equal layers are searched once, and what they hold is reported at each of their places. A
+    layer that equals one around it ends there; what was found without it is not reused elsewhere.
+    """
+    known: dict[bytes, list[Span]] = {}
+    chain = [_Open(Layer(text, lambda start, stop: (start, stop)), _digest(text), 0)]
+    depths = {chain[0].digest: 0}
+    while True:
+        here = chain[-1]
+        if layer := next(here.layers, None):
+            digest = _digest(layer.text)
+            if digest in known:
+                here.found |= dict.fromkeys((kind, *layer.place(a, b)) for kind, a, b in known[digest])
+            elif digest in depths:
+                here.top = min(here.top, depths[digest])
+            else:
+                depths[digest] = len(chain)
+                chain.append(_Open(layer, digest, len(chain)))
+            continue
+        chain.pop()
+        del depths[here.digest]
+        if not chain:
+            return here.found
+        if here.top >= len(chain):
+            known[here.digest] = list(here.found)
+        chain[-1].top = min(chain[-1].top, here.top)
+        chain[-1].found |= dict.fromkeys((kind, *here.place(a, b)) for kind, a, b in here.found)
 
 
 def scan(text: str) -> tuple[list[Span], list[Span]]:
     """(base, added): secrets of the text itself, and those of its decoded layers.
 
-    A worklist unwraps every layer until nothing new comes out; a layer that was seen before
-    is not decoded again, which also ends cycles. A secret in a layer is reported where its
-    encoded characters lie in `text`; behind base64 or compression, that is the whole encoded
-    run. A secret that lies inside an already reported span of its kind adds nothing.
+    Every layer is unwrapped until nothing new comes out. A secret in a layer is reported where its
+    encoded characters lie in `text`, at each place if it occurs more than once; behind base64 or
+    compression, that is the whole encoded run. A secret that lies inside an already reported span of its kind adds nothing.
     """
     base = base_spans(text)
     added: list[Span] = []
-    seen = {text}
-    work = [Layer(text, _Whole(len(text)))]
-    while work:
-        for inner in inner_layers(work.pop()):
-            if inner.text in seen:
-                continue
-            seen.add(inner.text)
-            work.append(inner)
-            for kind, start, stop in base_spans(inner.text):
-                a, b = inner.span(start, stop)
-                if not any(k == kind and s <= a and b <= e for k, s, e in base + added):
-                    added.append((kind, a, b))
+    known = set(base)
+    for kind, a, b in _all_spans(text):
+        if (kind, a, b) not in known and not any(k == kind and s <= a and b <= e for k, s, e in base + added):
+            added.append((kind, a, b))
     return base, added
 
 

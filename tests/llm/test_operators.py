@@ -39,6 +39,15 @@ def test_secrets_in_nested_layers(spark):
     assert masked[0] == masked[2] == "é [ASSIGN] end" and masked[None] is None
 
 
+def test_secrets_at_every_place():
+    packed = base64.b64encode(SECRET.encode()).decode()
+    inner = packed.replace("=", "%3D")
+    text = f"{packed} and {packed}, {inner}; {inner}"
+    base, added = secrets.scan(text)
+    places = [0, len(packed) + 5, 2 * len(packed) + 7, 2 * len(packed) + len(inner) + 9]
+    assert base == [] and [a for _, a, _ in sorted(added)] == places
+
+
 def test_personal_data_patterns_and_tagger(spark):
     rng = random.Random(2)
     prose = lambda n: " ".join(rng.choices(["some", "words", "of", "Text,", "here."], k=n))
