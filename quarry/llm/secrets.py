@@ -25,10 +25,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")  # a maximal run is the leftmost match of [0-9a-f]+
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-PERCENT = re.compile(r"(?<![^\s%])[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)+")
-ESCAPES = re.compile(r"(?<![^\s\\])[^\s\\]*+(?:\\u[0-9A-Fa-f]{4}[^\s\\]*+)+")
-PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPES_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+#: Runs of URL and of Unicode escapes, by the sign that starts them.
+ESCAPES = {"%": re.compile(r"(?:%[0-9A-Fa-f]{2})+"), "\\u": re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")}
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 MIXED = re.compile(r"[A-Za-z0-9+/_-][A-Z0-9+/_-]|[0-9]")
 #: A compressed layer is unpacked up to this many bytes, so that a crafted one can't fill a task's memory.
@@ -67,12 +65,12 @@ def _readable(data: bytes) -> str | None:
     return text if len(text) >= 8 and all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
-def _unescaped(text: str, start: int, stop: int, escape: re.Pattern) -> Layer:
-    """A part of a text with its URL or Unicode escapes decoded. What comes from a run of escapes lies at the whole run."""
+def _unescaped(text: str, escape: re.Pattern) -> Layer:
+    """A whole text with its URL or Unicode escapes decoded. What comes from a run of escapes lies at the whole run."""
     out: list[str] = []
-    begins, runs = [0], [(start, 0)]  # where each piece begins, where it comes from, and the length of its run of escapes
-    size, at = 0, start
-    for m in escape.finditer(text, start, stop):
+    begins, runs = [0], [(0, 0)]  # where each piece begins, where it comes from, and the length of its run of escapes
+    size = at = 0
+    for m in escape.finditer(text):
         if m[0][0] == "%":
             piece = bytes.fromhex(m[0].replace("%", "")).decode(errors="replace")
         else:
@@ -82,7 +80,7 @@ def _unescaped(text: str, start: int, stop: int, escape: re.Pattern) -> Layer:
         begins += [size, size + len(piece)]
         runs += [(m.start(), m.end() - m.start()), (m.end(), 0)]
         size, at = size + len(piece), m.end()
-    out.append(text[at:stop])
+    out.append(text[at:])
 
     def place(first: int, end: int) -> tuple[int, int]:
         i, j = bisect_right(begins, first) - 1, bisect_right(begins, end - 1) - 1
@@ -94,12 +92,9 @@ def _unescaped(text: str, start: int, stop: int, escape: re.Pattern) -> Layer:
 
 def inner_layers(text: str) -> Iterator[Layer]:
     """What one decoding step finds in a text."""
-    if "%" in text:
-        for m in PERCENT.finditer(text):
-            yield _unescaped(text, *m.span(), PERCENT_RUN)
-    if "\\u" in text:
-        for m in ESCAPES.finditer(text):
-            yield _unescaped(text, *m.span(), ESCAPES_RUN)
+    for sign, escape in ESCAPES.items():
+        if sign in text and escape.search(text):
+            yield _unescaped(text, escape)
     for m in BASE64.finditer(text):
         if MIXED.search(m[0]):
             body = m[0].rstrip("=").replace("-", "+").replace("_", "/")

@@ -48,6 +48,12 @@ def test_secrets_at_every_place():
     assert base == [] and [a for _, a, _ in sorted(added)] == places
 
 
+@pytest.mark.parametrize("text", ["password: abcdefgh%2Dijklmnop", '"token": "\\u0061bcdefgh\\u0069jklmnop', "secret%20= abcdefgh%252Dijklmnop"])
+def test_secrets_with_escapes_in_a_part(text):
+    base, added = secrets.scan(f"100% é {text} end")
+    assert base == [] and ("assign", 7 + text.startswith('"'), 7 + len(text)) in added
+
+
 def test_personal_data_patterns_and_tagger(spark):
     rng = random.Random(2)
     prose = lambda n: " ".join(rng.choices(["some", "words", "of", "Text,", "here."], k=n))
