@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import xxhash
@@ -27,10 +27,20 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 #: Runs of URL and of Unicode escapes, by the sign that starts them.
 ESCAPES = {"%": re.compile(r"(?:%[0-9A-Fa-f]{2})+"), "\\u": re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")}
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run of base64, also over several lines; one that is short must go on in the next line.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16}|[A-Za-z0-9+/_-]++\r?\n)[A-Za-z0-9+/_-]++(?:\r?\n[\t\x20]*+[A-Za-z0-9+/_-]++)*+={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 MIXED = re.compile(r"[A-Za-z0-9+/_-][A-Z0-9+/_-]|[0-9]")
-#: A compressed layer is unpacked up to this many bytes, so that a crafted one can't fill a task's memory.
-UNPACKED = 64 << 20
+#: Secrets and encoded runs are ASCII. Bytes without so many ASCII characters in a row, of one or two bytes each, hold none.
+PLAIN, WIDE = re.compile(rb"[\t\n\r\x20-\x7E]{16}"), re.compile(rb"(?:[\t\n\r\x20-\x7E]\0){15}")
+#: How gzip and zlib data start.
+PACKED = re.compile(rb"\x1F\x8B\x08|\x78[\x01\x5E\x9C\xDA]")
+#: Compressed data are unpacked and scanned so many bytes at a time.
+UNPACKED = 16 << 20
+#: So many bytes at the end of such a part are scanned again with the next one, and more if an encoded run may go on there.
+AGAIN = 4096
+#: No encoded run goes on over one of these; spaces that indent a line don't end it.
+BREAK = re.compile(rb"[^A-Za-z0-9+/_=%\\\s-]|(?<=\S)\x20")
 
 
 class Layer(NamedTuple):
@@ -51,18 +61,68 @@ def base_spans(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _readable(data: bytes) -> str | None:
-    """Text of an opaque layer, if it is one."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _texts(data: bytes) -> Iterator[tuple[str, int]]:
+    """(text, bytes of a character) for each way to read ASCII characters in `data`, whatever lies between them."""
+    if PLAIN.search(data):
+        yield data.decode("latin-1"), 1
+    if WIDE.search(data):
+        yield data.decode("utf-16-le", "replace"), 2
+        yield data.decode("utf-16-be", "replace"), 2
+
+
+def _unpacked(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
+    """(part, end of the data read for it) of what is compressed from `start` on, over all members.
+
+    Parts overlap, so that each secret and each encoded run is whole in one of them.
+    """
+    part, left, unpack = b"", memoryview(data)[start:], zlib.decompressobj(wbits=47)
+    while True:
         try:
-            data = zlib.decompressobj(wbits=47).decompress(data, UNPACKED)
+            more = unpack.decompress(left, UNPACKED)
         except zlib.error:
-            return None
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if len(text) >= 8 and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+            break
+        part += more
+        left = unpack.unused_data.lstrip(b"\0") if unpack.eof else unpack.unconsumed_tail
+        if unpack.eof and PACKED.match(left):
+            unpack = zlib.decompressobj(wbits=47)
+        elif unpack.eof or not more and not left:
+            break
+        if len(part) >= UNPACKED:
+            again = len(part) - AGAIN
+            while again > 0 and not BREAK.search(part, again, again + AGAIN):
+                again -= AGAIN
+            if again > 0:
+                yield part, len(data) - len(left)
+                part = part[again:]
+    yield part, len(data) - len(left)
+
+
+def _from_base64(run: re.Match) -> Iterator[Layer]:
+    """Texts in a run of base64, plain or compressed. They may start after any character, as a path can stand before them."""
+    lines = [m.span() for m in LINE.finditer(run.string, *run.span())]
+    body = "".join(run.string[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    if len(body) < 16 or not MIXED.search(body):
+        return
+    ends = list(accumulate(b - a for a, b in lines))
+
+    def lines_of(skipped: int, first: int, end: int) -> tuple[int, int]:
+        """The lines that hold some decoded bytes."""
+        i, j = bisect_right(ends, skipped + first * 4 // 3), bisect_right(ends, skipped + (end * 4 - 1) // 3)
+        return lines[i][0], lines[min(j, len(lines) - 1)][1]
+
+    for skipped in range(4):
+        size = len(body) - skipped
+        data = binascii.a2b_base64(body[skipped : len(body) - (size % 4 == 1)] + "=" * (-size % 4 % 3))
+        for text, wide in _texts(data):
+            yield Layer(text, lambda a, b, skipped=skipped, wide=wide: lines_of(skipped, a * wide, b * wide))
+        at = 0
+        while packed := PACKED.search(data, at):
+            at = packed.end()
+            for part, end in _unpacked(data, packed.start()):
+                for text, _ in _texts(part):
+                    yield Layer(text, lambda a, b, place=lines_of(skipped, packed.start(), end): place)
+                if part:
+                    at = max(at, end)
 
 
 def _unescaped(text: str, escape: re.Pattern) -> Layer:
@@ -96,14 +156,7 @@ def inner_layers(text: str) -> Iterator[Layer]:
         if sign in text and escape.search(text):
             yield _unescaped(text, escape)
     for m in BASE64.finditer(text):
-        if MIXED.search(m[0]):
-            body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-            try:
-                inner = _readable(base64.b64decode(body + "=" * (-len(body) % 4)))
-            except (binascii.Error, ValueError):
-                continue
-            if inner:
-                yield Layer(inner, lambda start, stop, run=m.span(): run)
+        yield from _from_base64(m)
 
 
 class _Open:
@@ -156,7 +209,7 @@ def scan(text: str) -> tuple[list[Span], list[Span]]:
 
     Every layer is unwrapped until nothing new comes out. A secret in a layer is reported where its
     encoded characters lie in `text`, at each place if it occurs more than once; behind base64 or
-    compression, that is the whole encoded run. A secret that lies inside an already reported span of its kind adds nothing.
+    compression, that is all of the encoded run's lines that hold it. A secret that lies inside an already reported span of its kind adds nothing.
     """
     base = base_spans(text)
     added: list[Span] = []

@@ -54,6 +54,24 @@ def test_secrets_with_escapes_in_a_part(text):
     assert base == [] and ("assign", 7 + text.startswith('"'), 7 + len(text)) in added
 
 
+def test_secrets_in_base64_of_any_form(monkeypatch):
+    monkeypatch.setattr(secrets, "UNPACKED", 1 << 14)
+    encoded = lambda data: base64.b64encode(data).decode()
+    wrapped = lambda data: base64.encodebytes(data).decode().strip()
+    noise = random.Random(5).randbytes(40_000)
+    long = b"".join(b"%d, " % i for i in range(30_000))
+    runs = [encoded(f"{c} {SECRET}".encode()) for c in "\u00a0\u3000\ufeff\0"]
+    runs += [encoded(SECRET.encode(code)) for code in ("utf-16", "utf-16-le", "utf-16-be")]
+    runs += [encoded(gzip.compress(b"first ") + gzip.compress(SECRET[:12].encode()) + gzip.compress(SECRET[12:].encode()))]
+    runs += [encoded(gzip.compress(long + SECRET.encode() + long)), wrapped(b"x " * 24 + SECRET.encode()), wrapped(gzip.compress(long[:900] + SECRET.encode()))]
+    runs += [encoded(gzip.compress(long + encoded(gzip.compress(noise + SECRET.encode())).encode() + b" " + long))]
+    runs += ["/data"[:n] + "/" + encoded(pack(SECRET.encode())) for n in range(1, 5) for pack in (bytes, gzip.compress)]
+    for run in runs:
+        assert secrets.scan(f"see {run} end") == ([], [("assign", 4, 4 + len(run))]), run[:90]
+    listed = [encoded(b"nothing to see here"), encoded(SECRET.encode()), encoded(b"nothing at all here")]
+    assert secrets.scan("\n".join(x.rstrip("=") for x in listed))[1] == [("assign", 27, 61)]
+
+
 def test_personal_data_patterns_and_tagger(spark):
     rng = random.Random(2)
     prose = lambda n: " ".join(rng.choices(["some", "words", "of", "Text,", "here."], k=n))
