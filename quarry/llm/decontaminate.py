@@ -16,8 +16,6 @@ from quarry.llm.texts import letter_codes, pieces, words
 #: Everything but ASCII letters, digits and non-ASCII bytes parts words.
 WORDS = letter_codes(bytes(i for i in range(128) if not chr(i).isalnum()))
 GRAM = 3
-#: Of so many n-grams in a row, the rarest is a seed: an unedited run of WINDOW + GRAM - 1 words always has one.
-WINDOW = 4
 #: Items that one pass over the texts looks for.
 ITEMS = 20_000
 FILTER = 20
@@ -79,37 +77,6 @@ def _hits(piece: tuple[np.ndarray, np.ndarray], lookup: Lookup) -> tuple[np.ndar
     return row[whole], at[whole], number[whole], hashes, first
 
 
-def _frequencies(texts: DataFrame, items: Items) -> np.ndarray:
-    """Number of texts that hold each n-gram."""
-    lookup = Lookup(items.grams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(items.grams), np.int64)
-        for batch in batches:
-            for piece in pieces(batch.column(0)):
-                row, _, number, _, _ = _hits(piece, lookup)
-                seen += np.bincount(np.unique(row * len(seen) + number) % len(seen), minlength=len(seen))
-        some = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["gram", "texts"])
-
-    out = np.zeros(len(items.grams), np.int64)
-    for gram, n in texts.mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts")).collect():
-        out[gram] = n
-    return out
-
-
-def rare_seeds(items: Items, frequency: np.ndarray) -> np.ndarray:
-    """Which n-gram occurrences are seeds: in each run of WINDOW of an item, the one in the fewest texts, if any text has one."""
-    seed = np.zeros(len(items.gram), bool)
-    texts = frequency[items.gram]
-    rarity = np.where(texts > 0, texts, np.iinfo(np.int64).max)
-    bounds = np.searchsorted(items.item, np.arange(len(items.ids) + 1))
-    for a, b in zip(bounds, bounds[1:]):
-        for at in range(a, max(a + 1, b - WINDOW + 1)) if b > a else ():
-            seed[at + int(np.argmin(rarity[at : min(b, at + WINDOW)]))] = True
-    return seed & (texts > 0)
-
-
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(score, end) of the best local alignment of each passage with its item (Smith-Waterman).
 
@@ -141,11 +108,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key:
 
     The score is that of the best local alignment divided by the item's number of words: 1 for an
     exact copy; rows of at least `least` are given, the best passage for each document and item.
-    Case and punctuation don't count. Alignments start from rare n-grams: how many texts hold each
-    n-gram of the benchmark is counted over all texts, and every few words the rarest is a seed,
-    however many texts hold it. Items under GRAM words are too short to tell and are never found;
+    Case and punctuation don't count. Alignments start from every n-gram that a text shares with an
+    item, so an unedited run of GRAM words is enough to find a passage, whatever other texts hold. Items under GRAM words are too short to tell and are never found;
     null texts hold nothing. Documents that repeat a key give their rows each. The benchmark is
-    read in blocks of ITEMS, with two passes over the texts for each.
+    read in blocks of ITEMS, with one pass over the texts for each.
     """
     found = docs.sparkSession.createDataFrame([], f"{key} long, {item} long, score double, start_word int, stop_word int")
     source = benchmark.select(F.col(item).cast("long"), F.col(item_text)).where(F.col(item_text).isNotNull()).distinct()
@@ -157,14 +123,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key:
 
 
 def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
-    seeds = np.flatnonzero(rare_seeds(items, _frequencies(docs.select("_text"), items)))
-    seeds = seeds[np.argsort(items.gram[seeds], kind="stable")]
-    numbers = items.gram[seeds]
-    if not len(seeds):
-        return docs.sparkSession.createDataFrame([], "key long, item long, score double, start int, stop int")
-    known, first_seed = np.unique(numbers, return_index=True)
-    first_seed = np.r_[first_seed, len(seeds)]
-    lookup, seed_item, seed_place = Lookup(items.grams[known]), items.item[seeds], items.place[seeds]
+    seeds = np.argsort(items.gram, kind="stable")
+    first_seed = np.searchsorted(items.gram[seeds], np.arange(len(items.grams) + 1))
+    lookup, seed_item, seed_place = Lookup(items.grams), items.item[seeds], items.place[seeds]
     item_words, ids = items.words, items.ids
 
     def candidates(piece: tuple[np.ndarray, np.ndarray]) -> tuple[list[tuple[int, int, int, int]], np.ndarray, np.ndarray]:
@@ -191,6 +152,7 @@ def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
         for piece in pieces(texts):
             best: list[dict[int, dict]] = [{} for _ in range(len(piece[1]) - 1)]
             pairs, hashes, first = candidates(piece)
+            pairs = [p for p in pairs if np.isin(item_words[p[1]], hashes[p[2] : p[3]]).mean() >= least]  # others can't score enough
             pairs.sort(key=lambda p: len(item_words[p[1]]))
             for some in batched(pairs, 256):
                 sought = [item_words[p[1]] for p in some]

@@ -129,6 +129,16 @@ def test_decontamination_finds_edited_copies(spark):
     assert all(r.start_word == 30 and r.stop_word == 70 and r.score == pytest.approx(28 / 40) for r in got)
 
 
+def test_decontamination_finds_edited_copies_beside_exact_ones(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefg", k=5))
+    item = [word() for _ in range(40)]
+    edited = [word() if i % 6 == 4 else w for i, w in enumerate(item)]
+    rows = [(1, " ".join(item)), (2, " ".join(edited)), (3, " ".join(word() for _ in range(90)))]
+    got = decontaminate.contaminated(texts(spark, rows), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in got} == {1: 1.0, 2: pytest.approx(28 / 40)}
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 90), rng.choice(["a", "a", "a", "b", "c", None]), 7) for i in range(400)] + [(None, "w w", "b", 7), (3, None, "d", 7)]
