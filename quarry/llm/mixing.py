@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import rows_as_text
-from quarry.session import shared_dir
+from quarry.session import numbered_rows, shared_dir
 
 #: Golden ratio: its multiples, modulo 1, fall evenly at every length of the schedule.
 GOLDEN = 0.6180339887498949
@@ -66,7 +66,7 @@ def _before(rows: DataFrame, group: str, shard: str, order: list[str], value: st
 
 def mix_sources(
     docs: DataFrame, weights=cyclic_weights, share: float = 1.5, most: float = 2.0, block: int = 4096, seed: int = 42,
-    key: str = "doc_id", text: str = "text", source: str = "source",
+    key: str = "doc_id", text: str = "text", source: str = "source", row: str | None = None,
 ) -> Mix:
     """Mix `docs` to `share` times its words, with each source's words in proportion to its weight.
 
@@ -80,12 +80,12 @@ def mix_sources(
 
     Documents of all keys take part, also repeated and null ones; a null source is a source of
     its own. Texts without words are taken 0 times. The order is a hash of key and seed, so reruns
-    agree. One row per source passes through the driver. `docs` must give the same rows in
-    the same order when read again.
+    agree. One row per source passes through the driver. Column `row` holds a number for each
+    row of `docs`; without it, rows are numbered here.
     """
     shared_dir(docs.sparkSession)
     sized = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"), F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")
     ).checkpoint()
     known = {r.source: (r.n, r.rows) for r in sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("rows")).collect()}
     sizes = {s: n for s, (n, _) in known.items()}
@@ -162,12 +162,14 @@ def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame
 
     `slot` is the place in the schedule where the copy starts (an existing column is replaced). The
     last document that a source gives is cut to the words that are taken of it. `options` are those of `mix_sources`.
+    `docs` is read once and kept, with numbered rows, under `spark.checkpoint.dir`.
     """
-    pieces = mix_sources(docs, text=text, **options).pieces
+    numbered = numbered_rows(docs, "mix")
+    pieces = mix_sources(numbered, text=text, row="_row", **options).pieces
     copies = pieces.groupBy(F.col("row").alias("_row"), "epoch").agg(
         F.min("slot").alias("_slot"), F.min("start").alias("_start"), F.sum("words").alias("_words")
     )
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).join(copies.drop("epoch"), "_row")
+    rows = numbered.join(copies.drop("epoch"), "_row")
     size = word_count(F.col(text))
     whole = rows.where(F.col("_words") == size)
     part = rows.where(F.col("_words") < size).withColumn(text, _cut(F.col(text), F.col("_start"), F.col("_words")))

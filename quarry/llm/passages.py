@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.suffixes import common_prefixes, suffix_array
 from quarry.llm.texts import pieces, roll, rows_as_bytes
-from quarry.session import shared_dir
+from quarry.session import numbered_rows
 
 #: Share of a passage's bytes in the string that marks it.
 MARKED = 0.64
@@ -189,10 +189,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     marks. Where all that lies around a mark occurs again, everything around it is repeated.
     The other surroundings of shared marks are sorted in suffix arrays, mark by mark, and common
     prefixes tell what is repeated. Marks with very many different surroundings are dealt into
-    parts, and every pair of parts is sorted. `docs` must give the same rows in the same order when read again.
+    parts, and every pair of parts is sorted. `docs` is read once and kept, with numbered rows, under `spark.checkpoint.dir`.
     """
-    shared_dir(docs.sparkSession)
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered_rows(docs, "passages")
     texts = rows.select("_row", F.col(text).alias("text"))
     marked = texts.mapInArrow(partial(_marked, length=length), "mark long, around long, row long, start int, stop int, copies int")
     sorted_marks = marked.repartition("mark").sortWithinPartitions("mark", "around")

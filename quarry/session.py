@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -47,3 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/quarry-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def numbered_rows(rows: DataFrame, job: str, number: str = "_row") -> DataFrame:
+    """`rows` with a column `number` that differs in each row, written once to a new folder under the shared one.
+
+    Numbers that are computed again on each read change with the file splits, which go by the
+    cluster's current cores. These stay, so that several steps can refer to a row.
+    """
+    folder = run_folder(rows.sparkSession, job)
+    numbered = rows.withColumn(number, F.monotonically_increasing_id())
+    numbered.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(numbered.schema).parquet(folder)

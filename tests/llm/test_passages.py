@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from quarry.llm import passages
+from quarry.llm import mixing, passages
 from quarry.llm.suffixes import common_prefixes, suffix_array
 
 
@@ -54,5 +54,26 @@ def test_removal_of_repeats(spark, monkeypatch):
             assert [got[i] for i in range(len(texts))] == plain(texts, length)
 
 
+def test_file_splits_that_change_between_steps(spark, tmp_path):
+    passage = "".join(random.Random(6).choices("abcdefgh ", k=80))
+    rows = [(i, f"{i:04}" * (i % 7) + chr(256 + i) + (passage if i % 5 == 0 else ""), "ab"[i % 2]) for i in range(64)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(16).write.parquet(f"{tmp_path}/docs")
+    docs, splits = spark.read.parquet(f"{tmp_path}/docs"), "spark.sql.files.maxPartitionBytes"
+    try:
+        spark.conf.set(splits, "1k")
+        cut, mixed = passages.remove_repeats(docs, 60), mixing.mixed_documents(docs, block=4, share=1.0, weights=lambda s: dict.fromkeys(s, 1))
+        spark.conf.set(splits, "128m")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        got, copies = cut.collect(), mixed.collect()
+    finally:
+        for name in (splits, "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum"):
+            spark.conf.unset(name)
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == {i: t.removesuffix(passage) for i, t, _ in rows}
+    sizes = {s: sum(len(t.split()) for _, t, x in rows if x == s) for s in "ab"}
+    taken = {s: sum(len(r.text.split()) for r in copies if r.source == s) for s in "ab"}
+    assert abs(taken["a"] - taken["b"]) <= 1 and sum(taken.values()) == sum(sizes.values())
+
+
 def test_empty_table(spark):
     assert passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
