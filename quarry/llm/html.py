@@ -38,6 +38,8 @@ NAMES = frozenset(
 #: These mark the head of the page, unless they stand inside the article.
 PAGE_HEAD = frozenset(["header", "masthead"])
 LANDMARKS = frozenset(["article", "main"])
+#: The score of a path in an article or main element counts so many times.
+BONUS = 2
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 
@@ -137,9 +139,9 @@ def main_text(html: str) -> str:
 
     Every tag path sums up the length, punctuation and links of its blocks. The ratios of text
     and of punctuation to blocks are smoothed over neighbouring blocks, fused into one score for
-    each path, and paths that score at least half the page's mean are content. A path inside
-    an article or main element is content at any score; menus, forms, notices, adverts, comments
-    and the like never are. A page without such text gives an empty string.
+    each path, and paths that score at least half the page's mean are content. The score of a path
+    inside an article or main element counts BONUS times. Menus, forms, notices, adverts, comments
+    and the like are left out before. A page without such text gives an empty string.
     """
     blocks = blocks_of(html)
     if not blocks:
@@ -156,8 +158,7 @@ def main_text(html: str) -> str:
         fused[path] += value / total[path][0]
     sizes = [len(b[2]) for b in blocks]
     least = 0.5 * sum(s * v for s, v in zip(sizes, smooth)) / sum(sizes)
-    landmarks = any(b[1] for b in blocks)
-    return " ".join(text for path, landmark, text, _ in blocks if (landmark if landmarks else fused[path] >= least))
+    return " ".join(text for path, landmark, text, _ in blocks if fused[path] * (BONUS if landmark else 1) >= least)
 
 
 def extracted(html: Column) -> Column:

@@ -98,6 +98,13 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in got.collect()} == {1: "News First & best, so far. Second.", None: "", 2: "", 3: "plain < text", 4: ""}
 
 
+def test_main_text_beside_article_elements():
+    body = "<p>The council met on Monday, and it voted for the bridge.</p><p>Work starts in May, if the weather holds, they said.</p>"
+    cards = "".join(f"<article><a href=/{i}>Other story {i}</a></article>" for i in range(4))
+    want = "The council met on Monday, and it voted for the bridge. Work starts in May, if the weather holds, they said."
+    assert html.main_text(f"<body><div>{body}</div>{cards}</body>") == want
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(int(i), rng.integers(-3, 4, 6).tolist()) for i in range(150)] + [(200 + i, [1, 2, 3, 0, 0, 1]) for i in range(40)]
