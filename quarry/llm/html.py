@@ -29,7 +29,7 @@ SCOPES = frozenset("article aside body div footer form header main nav ol sectio
 ASIDE = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe label math menu nav noscript object script select style svg template textarea title video".split()
 )
-#: Words in class, id or role that mark what is not the article.
+#: Words in class, id or role that mark what is not the article, unless it holds most of the page's text.
 NAMES = frozenset(
     "ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer "
     "discussion disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related replies respond "
@@ -38,7 +38,7 @@ NAMES = frozenset(
 #: These mark the head of the page, unless they stand inside the article.
 PAGE_HEAD = frozenset(["header", "masthead"])
 LANDMARKS = frozenset(["article", "main"])
-#: The score of a path in an article or main element counts so many times.
+#: Text in an article or main element, and the score of its path, count so many times.
 BONUS = 2
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
@@ -59,42 +59,55 @@ class _Open(NamedTuple):
     outside: bool  # not part of the article
     landmark: bool  # in an article or main element
     link: bool
+    named: int  # number of the innermost element around that NAMES or PAGE_HEAD mark; 0 for none
 
 
-ROOT = _Open("", "", False, False, False)
+ROOT = _Open("", "", False, False, False, 0)
 
 
-def _entered(tag: str, attrs: str, parent: _Open) -> _Open:
+def _entered(tag: str, attrs: str, parent: _Open, around: list[int]) -> _Open:
+    """The element that a tag opens. `around` gets an entry for each marked one: the number of the marked one around it."""
     outside, landmark = parent.outside or tag in ASIDE, parent.landmark or tag in LANDMARKS
-    names: list[str] = []
+    names, named = [], parent.named
     if attrs:
         names = re.findall("[a-z]+", " ".join(MARKS.findall(attrs)).lower())
         outside = outside or HIDDEN.search(attrs) is not None
     if tag == "header":
         names.append("header")
     if names and tag not in LANDMARKS and tag != "html" and tag != "body":
-        outside = outside or not NAMES.isdisjoint(names) or not landmark and not PAGE_HEAD.isdisjoint(names)
+        if not NAMES.isdisjoint(names) or not landmark and not PAGE_HEAD.isdisjoint(names):
+            around.append(named)
+            named = len(around) - 1
     label = ".".join([tag, *names]) if names else tag
-    return _Open(tag, f"{parent.path}/{label}" if tag in BLOCKS else parent.path, outside, landmark, parent.link or tag == "a")
+    return _Open(tag, f"{parent.path}/{label}" if tag in BLOCKS else parent.path, outside, landmark, parent.link or tag == "a", named)
+
+
+def _left_out(around: list[int], sizes: list[int]) -> list[bool]:
+    """Which marked elements are left out: those with at most half of the page's text, and all in them.
+
+    `sizes` holds the text that lies in each and in no marked one inside it.
+    """
+    for i in range(len(sizes) - 1, 0, -1):
+        sizes[around[i]] += sizes[i]
+    out = [False]
+    for i in range(1, len(sizes)):
+        out.append(out[around[i]] or 2 * sizes[i] <= sizes[0])
+    return out
 
 
 def blocks_of(html: str) -> list[tuple[str, bool, str, int]]:
     """Blocks of a page in order: (tag path, inside a landmark, text, characters inside links)."""
-    found: list[tuple[str, bool, str, int]] = []
-    elements, text, linked, at = [ROOT], [], 0, 0
+    blocks: list[tuple[_Open, list[tuple[str, _Open]]]] = []
+    elements, text, around, at = [ROOT], [], [0], 0
 
     def end_block() -> None:
-        nonlocal text, linked
-        if joined := " ".join("".join(text).split()):
-            found.append((elements[-1].path, elements[-1].landmark, joined, linked))
-        text, linked = [], 0
+        nonlocal text
+        blocks.append((elements[-1], text))
+        text = []
 
     def add(raw: str) -> None:
-        nonlocal linked
         if raw and not elements[-1].outside:
-            text.append(unescape(raw) if "&" in raw else raw)
-            if elements[-1].link:
-                linked += len(raw)
+            text.append((raw, elements[-1]))
 
     while tag_at := MARKUP.search(html, at):
         add(html[at : tag_at.start()])
@@ -124,13 +137,25 @@ def blocks_of(html: str) -> list[tuple[str, bool, str, int]]:
                     del elements[i:]
                 if name in SCOPES:
                     break
-        elements.append(_entered(tag, attrs, elements[-1]))
+        elements.append(_entered(tag, attrs, elements[-1], around))
         if tag in RAW:
             stop = RAW[tag].search(html, at).start()
             add(html[at:stop])
             at = stop
     add(html[at:])
     end_block()
+
+    sizes = [0] * len(around)
+    for _, parts in blocks:
+        for raw, element in parts:
+            if not element.link:
+                sizes[element.named] += len(raw.strip()) * (BONUS if element.landmark else 1)
+    left_out = _left_out(around, sizes)
+    found: list[tuple[str, bool, str, int]] = []
+    for block, parts in blocks:
+        kept = [(raw, element.link) for raw, element in parts if not left_out[element.named]]
+        if joined := " ".join("".join(unescape(raw) if "&" in raw else raw for raw, _ in kept).split()):
+            found.append((block.path, block.landmark, joined, sum(len(raw) for raw, link in kept if link)))
     return found
 
 
@@ -141,7 +166,8 @@ def main_text(html: str) -> str:
     and of punctuation to blocks are smoothed over neighbouring blocks, fused into one score for
     each path, and paths that score at least half the page's mean are content. The score of a path
     inside an article or main element counts BONUS times. Menus, forms, notices, adverts, comments
-    and the like are left out before. A page without such text gives an empty string.
+    and the like are left out before, but an element that only its class, id or role marks stays if
+    it holds most of the page's text. A page without such text gives an empty string.
     """
     blocks = blocks_of(html)
     if not blocks:

@@ -105,6 +105,13 @@ def test_main_text_beside_article_elements():
     assert html.main_text(f"<body><div>{body}</div>{cards}</body>") == want
 
 
+@pytest.mark.parametrize("wrapper", ["has-sidebar", "post comments-open", "page-header related"])
+def test_main_text_in_a_wrapper_with_a_marked_name(wrapper):
+    page = f"""<body><div class="{wrapper}"><p>The council met on Monday, and it voted for the bridge.</p>
+      <div class="comments"><p>I disagree, as ever.</p></div></div><div class="sidebar"><p>More, soon.</p></div></body>"""
+    assert html.main_text(page) == "The council met on Monday, and it voted for the bridge."
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(int(i), rng.integers(-3, 4, 6).tolist()) for i in range(150)] + [(200 + i, [1, 2, 3, 0, 0, 1]) for i in range(40)]
