@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.sequence import Adam, best_tags, marginals
 from quarry.llm.spans import Span, mask_column, span_column
+from quarry.llm.texts import ROWS, rows_as_text
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -217,18 +221,58 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return found
 
 
-def train_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 2000) -> Tagger | None:
-    """A tagger trained on the driver from at most `sample` texts with digits or @ signs; None if there are none.
+def _drawn(windows: np.ndarray, sample: int) -> list[np.ndarray]:
+    """At most `sample` different windows without a label, and as many with each kind, lowest hashes first.
 
-    Only windows around such signs leave the executors. The sample goes by a hash of each row,
-    so that reruns train the same model.
+    A window is a row of its codes and then its tags.
     """
-    rows = docs.select(F.xxhash64(key, text).alias("hash"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    chosen = rows.select("hash").distinct().orderBy("hash").limit(sample)
-    around = F.regexp_extract_all("text", F.lit(r"(?s).{0,60}[0-9@].{0,100}"), F.lit(0))
-    windows = rows.join(F.broadcast(chosen), "hash").select("hash", F.slice(around, 1, 8).alias("near")).distinct().orderBy("hash")
-    codes, tags = labelled_windows([x for row in windows.collect() for x in row.near])
-    return Tagger().fit(codes, tags) if tags.any() else None
+    windows = np.unique(windows, axis=0)
+    windows = windows[np.argsort(_window_hashes(windows), kind="stable")]
+    tags = windows[:, WINDOW:]
+    return [windows[~tags.any(axis=1)][:sample]] + [windows[(tags == k).any(axis=1)][:sample] for k in range(1, len(KINDS) + 1)]
+
+
+def _window_hashes(windows: np.ndarray) -> np.ndarray:
+    mixed = (windows.astype(np.uint64) * np.random.default_rng(5).integers(1, 2**63, 2 * WINDOW, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _as_windows(rows: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, 2 * WINDOW)
+
+
+def train_tagger(docs: DataFrame, text: str = "text", sample: int = 2000) -> Tagger | None:
+    """A tagger trained on the driver from windows of all texts; None if no text has a label.
+
+    Whole texts are labelled where they lie. At most `sample` windows of each kind and as many
+    without a label are drawn by their hashes, so that reruns train the same model. Only the
+    character classes and tags of these leave the executors. Those of rare kinds are
+    repeated, so that each kind has an equal part in training.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, fresh = np.zeros((0, 2 * WINDOW), np.uint8), []
+        for batch in batches:
+            for some in batched(rows_as_text(batch.column(0)), ROWS):
+                fresh.append(np.concatenate(labelled_windows(list(some)), axis=1).astype(np.uint8))
+                if sum(map(len, fresh)) > 10 * sample:
+                    kept, fresh = np.concatenate(_drawn(np.concatenate([kept, *fresh]), sample)), []
+        kept = np.unique(np.concatenate(_drawn(np.concatenate([kept, *fresh]), sample)), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in kept], pa.binary())], ["window"])
+
+    def draw_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = np.zeros((0, 2 * WINDOW), np.uint8)
+        for batch in batches:
+            kept = np.concatenate(_drawn(np.concatenate([kept, _as_windows(batch.column(0).to_pylist())]), sample))
+        yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in np.unique(kept, axis=0)], pa.binary())], ["window"])
+
+    drawn = docs.select(F.col(text)).mapInArrow(draw, "window binary").repartition(8, "window").mapInArrow(draw_again, "window binary")
+    groups = [g for g in _drawn(_as_windows([bytes(r.window) for r in drawn.collect()]), sample) if len(g)]
+    most = max(map(len, groups), default=0)
+    windows = np.concatenate([np.zeros((0, 2 * WINDOW)), *(np.resize(g, (most, 2 * WINDOW)) for g in groups)]).astype(np.int64)
+    if not windows[:, WINDOW:].any():
+        return None
+    return Tagger().fit(windows[:, :WINDOW], windows[:, WINDOW:])
 
 
 def scanner(tagger: Tagger | None):
@@ -246,14 +290,14 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """(key, base, added) per row: spans of kinds email, ip, card and phone.
 
     `base` holds pattern matches, `added` what only the character tagger found. The tagger is
-    trained from a bounded sample of `docs` (see `train_tagger`); without any label in it,
+    trained from a bounded sample of all labels in `docs` (see `train_tagger`); without any label,
     nothing is added. Every row of `docs` gives one row, also when its key repeats or is null.
     A null text is empty and has no spans.
     """
-    found = docs.select(F.col(key).alias("key"), span_column(F.col(text), scanner(train_tagger(docs, key, text))).alias("found"))
+    found = docs.select(F.col(key).alias("key"), span_column(F.col(text), scanner(train_tagger(docs, text))).alias("found"))
     return found.select(F.col("key").alias(key), "found.base", "found.added")
 
 
 def mask_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with all personal data in `text` replaced by its kind in brackets; all rows and columns stay."""
-    return docs.withColumn(text, F.coalesce(mask_column(F.col(text), scanner(train_tagger(docs, key, text))), F.col(text)))
+    return docs.withColumn(text, F.coalesce(mask_column(F.col(text), scanner(train_tagger(docs, text))), F.col(text)))

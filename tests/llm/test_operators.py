@@ -89,6 +89,13 @@ def test_personal_data_patterns_and_tagger(spark):
     assert same >= 80
 
 
+def test_tagger_learns_from_rare_and_late_labels(spark):
+    rows = [(i, "In 1999 there were 12 of them. " * 20) for i in range(300)]
+    rows += [(300 + i, "Page 7 of 9. " * 60 + f"Write to ab{i}@mail.example.com today.") for i in range(6)]
+    tagger = pii.train_tagger(texts(spark, rows))
+    assert tagger and [s[0] for s in pii.tagged_spans(["Page 7 of 9. Write to cd42@mail.example.com today."], tagger)[0]] == ["email"]
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><a href=/>Site</a></header><nav>Menu</nav>
       <article><header><h1>Ne<b>ws</b></h1></header><p>First &amp; best,<br>so far.<p>Second.<script>var a = "</p>"</script>
