@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, html, mixing, passages, pii, quality, secrets, simhash, topk, warc
+from quarry.llm import alignment, decontaminate, html, mixing, passages, pii, quality, secrets, simhash, topk, warc
 from quarry.llm.spans import count_kind, in_order, listed
 from quarry.session import run_folder
 from quarry.tables import table
@@ -95,3 +97,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score_quality(docs, table(spark, folder, "labels"))
     good = (F.col("score") >= quality.GOOD).cast("int")
     return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", good.alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece-based tokenizer align in every document, and how usual their links are.
+
+    `tokenizers` is the folder of `byte_bpe_50k.json` and `piece_bpe_32k.model`; by default the one that TOKENIZER_DIR names.
+    """
+    models = tokenizers or os.environ["TOKENIZER_DIR"]
+    documents = table(spark, folder, "documents")
+    return alignment.link_counts(documents, f"{models}/byte_bpe_50k.json", f"{models}/piece_bpe_32k.model")
