@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import alignment, decontaminate, html, mixing, passages, pii, quality, secrets, simhash, topk, warc
+from quarry.llm import alignment, decontaminate, html, jaccard, mixing, passages, pii, quality, secrets, simhash, topk, warc
 from quarry.llm.spans import count_kind, in_order, listed
 from quarry.session import run_folder
 from quarry.tables import table
@@ -107,3 +107,8 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
     models = tokenizers or os.environ["TOKENIZER_DIR"]
     documents = table(spark, folder, "documents")
     return alignment.link_counts(documents, f"{models}/byte_bpe_50k.json", f"{models}/piece_bpe_32k.model")
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_shingles, component_id): groups of documents that share 90 % of their runs of three words."""
+    return jaccard.near_copies(table(spark, folder, "documents"))
