@@ -29,6 +29,25 @@ def frequent_basket_itemsets(spark: SparkSession, folder: str, ratio: float = 0.
     return found
 
 
+def basket_association_rules(spark: SparkSession, folder: str, ratio: float = 0.01) -> DataFrame:
+    """(antecedent, consequent, support, confidence, lift): which products make another one likely in the same basket.
+
+    Every frequent itemset of two or more products gives one rule per product in it. All parts of a frequent
+    itemset are frequent, so their supports are looked up in the table of itemsets.
+    """
+    shared_dir(spark)
+    counted = counted_baskets(spark, folder)
+    found = fi.frequent_itemsets(counted, ratio).select("items", "support").checkpoint()
+    rules = found.where(F.size("items") > 1).select("items", "support", F.explode("items").alias("consequent"))
+    rules = rules.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support")
+    before = found.select(F.col("items").alias("antecedent"), F.col("support").alias("before"))
+    alone = found.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("support").alias("alone"))
+    confidence = F.col("support") / F.col("before")
+    return rules.join(before, "antecedent").join(alone, "consequent").select(
+        "antecedent", "consequent", "support", confidence.alias("confidence"), (confidence / (F.col("alone") / F.lit(counted.count()))).alias("lift")
+    )
+
+
 def apriori_itemsets_max3(spark: SparkSession, folder: str, ratio: float = 0.02) -> DataFrame:
     return fi.apriori(counted_baskets(spark, folder), ratio, max_size=3)
 
@@ -119,6 +138,15 @@ COUNTED_BASKETS_SQL = f"SELECT * FROM ({CLEAN_BASKETS_SQL}) WHERE items IS NOT N
 
 FREQUENT_BASKET_ITEMSETS_SQL = levelwise_sql(f"SELECT items FROM ({COUNTED_BASKETS_SQL})", 0.02)
 
+BASKET_ASSOCIATION_RULES_SQL = f"""
+WITH f AS (SELECT items, support FROM ({levelwise_sql(f"SELECT items FROM ({COUNTED_BASKETS_SQL})", 0.01)})),
+n AS (SELECT count(*) AS n FROM ({COUNTED_BASKETS_SQL})),
+r AS (SELECT items, support, unnest(items) AS consequent FROM f WHERE len(items) > 1),
+p AS (SELECT list_filter(items, lambda x: x <> consequent) AS antecedent, consequent, support FROM r)
+SELECT p.antecedent, p.consequent, p.support, p.support / a.support AS confidence, p.support / a.support / (c.support / n.n) AS lift
+FROM p JOIN f a ON a.items = p.antecedent JOIN f c ON c.items = [p.consequent], n
+"""
+
 APRIORI_ITEMSETS_MAX3_SQL = levelwise_sql(f"SELECT items FROM ({COUNTED_BASKETS_SQL})", 0.02, 3)
 
 FREQUENT_ITEMS_SQL = f"""

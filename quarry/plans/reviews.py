@@ -10,9 +10,10 @@ from quarry.functions.times import utc_day
 from quarry.operators import clustering as km
 from quarry.operators import pairs
 from quarry.operators.linalg import euclidean_distance
+from quarry.operators.linkage import centroid_merges
 from quarry.operators.text import document_frequency, idf_column, letter_run_counts, term_vectors, tfidf
 from quarry.plans.cleaning import CLEAN_REVIEW_COUNTS_SQL, clean_review_counts
-from quarry.session import run_folder
+from quarry.session import run_folder, shared_dir
 from quarry.sources.text import write_metrics
 from quarry.tables import table
 
@@ -222,6 +223,17 @@ def review_distances_within_product(spark: SparkSession, folder: str) -> DataFra
     return d.select("product_id", F.col("a").alias("review_a"), F.col("b").alias("review_b"), "distance")
 
 
+def review_agglomerative_clusters_small(spark: SparkSession, folder: str) -> DataFrame:
+    """Every merge of exact centroid-linkage clustering, of each product's reviews by themselves.
+
+    The first n - k merges of a product leave its k clusters.
+    """
+    shared_dir(spark)
+    owners = review_products(spark, folder).select("id", "product_id")
+    packed = pairs.packed_vectors(review_vectors(spark, folder), owners).join(owners, "id").checkpoint()
+    return centroid_merges(packed, "product_id")
+
+
 def closest_review_pair(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest two reviews by cosine distance, ties to the smallest (review_a, review_b)."""
     ids = review_ids(spark, folder)

@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 CASES = [
     (baskets.frequent_items, baskets.FREQUENT_ITEMS_SQL),
     (baskets.frequent_basket_itemsets, baskets.FREQUENT_BASKET_ITEMSETS_SQL),
+    (baskets.basket_association_rules, baskets.BASKET_ASSOCIATION_RULES_SQL),
     (baskets.apriori_itemsets_max3, baskets.APRIORI_ITEMSETS_MAX3_SQL),
     (baskets.candidate_triples, baskets.CANDIDATE_TRIPLES_SQL),
     (baskets.son_month_candidates, baskets.SON_MONTH_CANDIDATES_SQL),
