@@ -164,9 +164,11 @@ def similar_sets(docs: DataFrame, n: int = 3, percent: int = 90, text: str = "te
     is linked by then needs no more comparison, so a large group of near copies costs about its size, not its square.
     """
     folder = run_folder(docs.sparkSession, "ngram-join")
-    lists = stored(prefixes(docs, n, percent, text), f"{folder}/prefixes")
+    found = stored(prefixes(docs, n, percent, text), f"{folder}/prefixes")
+    lists = stored(found.join(found.groupBy("gram").count().where("count > 1"), "gram", "left_semi"), f"{folder}/lists")
+    needed = stored(lists.select("print").distinct(), f"{folder}/needed")
     sets = docs.select(text).mapInArrow(partial(_sets, n=n), "print long, grams array<long>")
-    sets = stored(sets.join(lists.select("print").distinct(), "print", "left_semi").dropDuplicates(["print"]), f"{folder}/sets")
+    sets = stored(sets.join(needed, "print", "left_semi").dropDuplicates(["print"]), f"{folder}/sets")
 
     rank = F.row_number().over(Window.partitionBy("gram").orderBy(F.xxhash64("print")))
     ranked = lists.withColumn("rank", rank)
