@@ -17,14 +17,16 @@ from quarry.session import run_folder
 
 #: White space that parts words: space, and tab to carriage return.
 CODES = letter_codes(b" \t\n\v\f\r")
-#: One in so many n-grams is counted, and stands before all others in every document's order.
+#: One in so many n-grams is counted at first, and stands before all others in every document's order.
 COUNTED = 4
-#: Most n-grams that two documents may be asked to share.
-MATCHES = 4
+#: How many n-grams two documents may be asked to share.
+MATCHES = (1, 2, 4, 8, 16)
 #: Work of comparing two whole sets, as a multiple of that of meeting in a list.
-COMPARE = 8
+COMPARE = 64
 #: Members of a list that all its members are compared with first.
 LEADERS = 16
+#: Sets whose 64-bit prints are sent to every task at most, which takes 32 MB; more are joined by a shuffle.
+BROADCAST = 4_000_000
 #: Members of a list that meet in one task at most; longer lists are dealt to several.
 CELL = 2048
 
@@ -100,7 +102,7 @@ def _candidates(batches: Iterable[pa.RecordBatch], n: int, percent: int) -> Iter
             others = np.cumsum(~counted)
             before = np.r_[0, others][np.cumsum(sizes) - sizes]
             place = np.where(counted, 0, n_counted[rows] + others - before[rows])
-            kept = np.array(new, bool)[rows] & (place < (_short(sizes, percent) + MATCHES)[rows])
+            kept = np.array(new, bool)[rows] & (place < (_short(sizes, percent) + MATCHES[-1])[rows])
             arrays = grams.view(np.int64), prints.view(np.int64)[rows], sizes[rows], n_counted[rows], place
             yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in arrays], ["gram", "print", "size", "counted", "place"])
 
@@ -118,25 +120,22 @@ def _sets(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
                     yield pa.RecordBatch.from_arrays([pa.array(np.array([mark], np.uint64).view(np.int64)), values], ["print", "grams"])
 
 
-def prefixes(docs: DataFrame, n: int, percent: int, text: str) -> DataFrame:
-    """(gram, print, size, matches) for each n-gram in the prefix of each distinct set, if other sets have it too.
+def _prefixes(found: DataFrame, percent: int) -> DataFrame:
+    """(gram, print, size, alone, matches) for each n-gram in the prefix of each set, if other sets have it too.
 
     Two sets x and y that overlap in `percent` of their union share at least m n-grams among the first
     |x| - ceil(percent * |x|) + m of x and as many of y, in any order common to all. Rare n-grams come first here, so
-    that most sets meet no other. The order counts the documents of one in `COUNTED` n-grams: the rarest
-    of those fill nearly every prefix, for a quarter of the work. `matches` is m. It is chosen for each
-    set: a longer prefix meets more other sets, but fewer of them m times, and only these are compared.
+    that most sets meet no other. `matches` is m. It is chosen for each set: a longer prefix meets more
+    other sets, but fewer of them m times, and only these are compared. `alone` n-grams of a set are in no other.
+    `found` is as `_candidates` gives it.
     """
-    found = docs.select(text).mapInArrow(
-        partial(_candidates, n=n, percent=percent), "gram long, print long, size long, counted long, place long"
-    )
     uses = found.groupBy("gram").agg(F.count("*").alias("uses"), F.min("print").alias("low"), F.max("print").alias("high"))
     uses = uses.where("low < high").select("gram", "uses")
     shared = found.join(uses, "gram").groupBy("gram", "print").agg(*(F.min(c).alias(c) for c in ("size", "counted", "place", "uses")))
     own = Window.partitionBy("print")
     order = own.orderBy(F.col("place") > 0, F.when(F.col("place") == 0, F.col("uses")), "place", "gram")
-    alone = F.col("counted") - F.count_if(F.col("place") == 0).over(own)
-    shared = shared.withColumn("place", F.when(F.col("place") == 0, alone + F.row_number().over(order)).otherwise(F.col("place")))
+    shared = shared.withColumn("alone", F.col("counted") - F.count_if(F.col("place") == 0).over(own))
+    shared = shared.withColumn("place", F.when(F.col("place") == 0, F.col("alone") + F.row_number().over(order)).otherwise(F.col("place")))
     needed = F.ceil(F.col("size") * percent / F.lit(100.0))
     short = F.col("size") - needed + 1
 
@@ -144,8 +143,8 @@ def prefixes(docs: DataFrame, n: int, percent: int, text: str) -> DataFrame:
         met = F.sum(F.when(F.col("place") < short + matches, F.col("uses") - 1).otherwise(0)).over(own)
         return F.when(F.lit(matches) <= needed, F.struct((met * (1 + COMPARE / matches)).alias("work"), F.lit(matches).alias("matches")))
 
-    shared = shared.withColumn("matches", F.array_min(F.array_compact(F.array(*(work(m) for m in range(1, MATCHES + 1))))).matches)
-    return shared.where(F.col("place") < short + F.col("matches")).select("gram", "print", "size", "matches")
+    shared = shared.withColumn("matches", F.array_min(F.array_compact(F.array(*(work(m) for m in MATCHES)))).matches)
+    return shared.where(F.col("place") < short + F.col("matches")).select("gram", "print", "size", "alone", "matches")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -159,20 +158,27 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_sets(docs: DataFrame, n: int = 3, percent: int = 90, text: str = "text") -> DataFrame:
     """(node, component) of the prints of distinct n-gram sets that are linked to others, directly or over several links.
 
-    Two sets are linked if they share `percent` of their union. Every link counts, but not every pair is compared:
-    first the members of a list of sets with a common n-gram are compared with a few of them. What
+    Two sets are linked if they share `percent` of their union. Prefixes are taken twice. The first time, one in
+    `COUNTED` n-grams is counted, which leaves out most sets for a fraction of the work. The sets that are left
+    are then ordered by all their n-grams. Every link counts, but not every pair is compared: first the members of a list of sets with a common n-gram are compared with a few of them. What
     is linked by then needs no more comparison, so a large group of near copies costs about its size, not its square.
     """
     folder = run_folder(docs.sparkSession, "ngram-join")
-    found = stored(prefixes(docs, n, percent, text), f"{folder}/prefixes")
-    lists = stored(found.join(found.groupBy("gram").count().where("count > 1"), "gram", "left_semi"), f"{folder}/lists")
-    needed = stored(lists.select("print").distinct(), f"{folder}/needed")
+    columns = "gram long, print long, size long, counted long, place long"
+    first = docs.select(text).mapInArrow(partial(_candidates, n=n, percent=percent), columns)
+    first = stored(_prefixes(first, percent), f"{folder}/first")
+    needed = first.join(first.groupBy("gram").count().where("count > 1"), "gram", "left_semi").select("print").distinct()
+    needed = stored(needed, f"{folder}/needed")
+    needed = F.broadcast(needed) if needed.count() <= BROADCAST else needed
     sets = docs.select(text).mapInArrow(partial(_sets, n=n), "print long, grams array<long>")
     sets = stored(sets.join(needed, "print", "left_semi").dropDuplicates(["print"]), f"{folder}/sets")
 
+    size = F.size("grams").cast("long")
+    grams = sets.select(F.explode("grams").alias("gram"), "print", size.alias("size"), size.alias("counted"), F.lit(0).cast("long").alias("place"))
+    lists = stored(_prefixes(grams, percent), f"{folder}/lists")
     rank = F.row_number().over(Window.partitionBy("gram").orderBy(F.xxhash64("print")))
     ranked = lists.withColumn("rank", rank)
-    tried = stored(_met(ranked, ranked.where(F.col("rank") <= LEADERS), "x.rank > y.rank", ["gram"], percent), f"{folder}/tried")
+    tried = stored(_met(ranked, ranked.where(F.col("rank") <= LEADERS), "x.rank > y.rank", ["gram"], percent, whole=False), f"{folder}/tried")
     links = stored(_similar(tried, sets, percent), f"{folder}/links")
     groups = stored(connected_components(links), f"{folder}/groups")
 
@@ -187,13 +193,18 @@ def similar_sets(docs: DataFrame, n: int = 3, percent: int = 90, text: str = "te
     return connected_components(links.union(_similar(stored(rest, f"{folder}/rest"), sets, percent)))
 
 
-def _met(members: DataFrame, others: DataFrame, condition: str, together: list[str], percent: int) -> DataFrame:
-    """Pairs (a, b) of sets of similar size that share as many n-grams of their prefixes as both ask for."""
+def _met(members: DataFrame, others: DataFrame, condition: str, together: list[str], percent: int, whole: bool = True) -> DataFrame:
+    """Pairs (a, b) of sets that share as many n-grams of their prefixes as both ask for.
+
+    If `members` or `others` aren't `whole` lists, not all that two sets share is seen, and one n-gram is enough.
+    Sets that can't overlap enough, as too many n-grams of either are in no other set, don't meet.
+    """
     x, y = members.alias("x"), others.alias("y")
     meet = F.expr(" and ".join(f"x.{c} = y.{c}" for c in together)) & F.expr(condition)
-    alike = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
+    most = F.least(F.col("x.size") - F.col("x.alone"), F.col("y.size") - F.col("y.alone"))
+    alike = most * 100 >= (F.col("x.size") + F.col("y.size") - most) * percent
     pairs = x.join(y, meet & alike).groupBy(F.least("x.print", "y.print").alias("a"), F.greatest("x.print", "y.print").alias("b"))
-    return pairs.agg(F.count("*").alias("met"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("met >= asked").select("a", "b")
+    return pairs.agg(F.count("*").alias("met"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("met >= asked" if whole else "met > 0").select("a", "b")
 
 
 def near_copies(docs: DataFrame, n: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text") -> DataFrame:
