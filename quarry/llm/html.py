@@ -38,6 +38,8 @@ NAMES = frozenset(
 #: These mark the head of the page, unless they stand inside the article.
 PAGE_HEAD = frozenset(["header", "masthead"])
 LANDMARKS = frozenset(["article", "main"])
+#: Elements that can hold an article. The blocks in one belong together.
+CONTAINERS = frozenset(["article", "body", "div", "main", "td"])
 #: Text in an article or main element, and the score of its path, count so many times.
 BONUS = 2
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
@@ -47,6 +49,9 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>)""", re.DOTALL)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.IGNORECASE)
+#: Paths that end in the body itself, and in a headline.
+BODY = re.compile(r"^$|(?:^|/)body(?:\.[^/]*)?$")
+HEADLINE = re.compile(r"/h1(?:\.[^/]*)?$")
 #: Elements that hold no markup: everything up to their end tag is text.
 RAW = {tag: re.compile(f"</{tag}(?=[\\s/>])|\\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 
@@ -159,13 +164,24 @@ def blocks_of(html: str) -> list[tuple[str, bool, str, int]]:
     return found
 
 
+def _container(path: str) -> str:
+    """Path of the innermost element of CONTAINERS around a block, itself included; the outermost article or main, if there is one."""
+    steps = path.split("/")
+    tags = [step.partition(".")[0] for step in steps]
+    held = [i for i, tag in enumerate(tags) if tag in LANDMARKS][:1] or [i for i, tag in enumerate(tags) if tag in CONTAINERS][-1:]
+    return "/".join(steps[: held[0] + 1]) if held else ""
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, joined by one space.
 
     Every tag path sums up the length, punctuation and links of its blocks. The ratios of text
     and of punctuation to blocks are smoothed over neighbouring blocks, fused into one score for
     each path, and paths that score at least half the page's mean are content. The score of a path
-    inside an article or main element counts BONUS times. Menus, forms, notices, adverts, comments
+    inside an article or main element counts BONUS times. The elements that hold content paths are
+    the article. All their blocks stay, such as headings, list items, quotes and table cells, as
+    does an h1 anywhere; outside an article or main element, only paths of mostly links go. Of
+    what lies directly in the body, elements that hold no content path go too. Menus, forms, notices, adverts, comments
     and the like are left out before, but an element that only its class, id or role marks stays if
     it holds most of the page's text. A page without such text gives an empty string.
     """
@@ -184,7 +200,20 @@ def main_text(html: str) -> str:
         fused[path] += value / total[path][0]
     sizes = [len(b[2]) for b in blocks]
     least = 0.5 * sum(s * v for s, v in zip(sizes, smooth)) / sum(sizes)
-    return " ".join(text for path, landmark, text, _ in blocks if fused[path] * (BONUS if landmark else 1) >= least)
+    content = {path for path, landmark, *_ in blocks if fused[path] * (BONUS if landmark else 1) >= least}
+    holders = {_container(path) for path in content}
+
+    def stays(path: str, landmark: bool) -> bool:
+        if path in content:
+            return True
+        if not landmark and 2 * total[path][3] > total[path][1]:
+            return False
+        own = _container(path)
+        inside = own in holders or any(own.startswith(f"{holder}/") for holder in holders if not BODY.search(holder))
+        return inside or HEADLINE.search(path) is not None
+
+    kept = {path: stays(path, landmark) for path, landmark, *_ in blocks}
+    return " ".join(text for path, _, text, _ in blocks if kept[path])
 
 
 def extracted(html: Column) -> Column:

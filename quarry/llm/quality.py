@@ -103,8 +103,10 @@ class LineModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 4000, lines: int = 300) -> LineModel:
-    """A model fitted on the driver from the documents of at most `sample` labels and the first `lines` lines of each.
+    """A model fitted on the driver from the documents of at most `sample` labels.
 
+    All lines of a text are used up to `lines`. Of a longer one, runs of RUN lines spread
+    evenly over the whole text are used, about `lines` in all.
     The sample goes by a hash of the key, so that reruns fit the same model. Labels other than 0
     and 1 are left out. Without any labelled document, every score is 0.5.
     """
@@ -120,12 +122,25 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     return LineModel().fit(np.concatenate(found).astype(float), first, np.array([r.label for r in rows]))
 
 
+#: Neighbouring lines of a long text that are used together.
+RUN = 20
+
+
+def _drawn(first: int, end: int, lines: int) -> np.ndarray:
+    """Numbers of the lines to learn from, in order."""
+    every = np.arange(first, end)
+    if len(every) <= lines:
+        return every
+    runs = np.linspace(0, (len(every) - 1) // RUN, max(1, lines // RUN)).astype(int)
+    return every[np.isin(np.arange(len(every)) // RUN, runs)]
+
+
 def _sampled(text: Column, lines: int) -> Column:
     def of_rows(texts: pa.Array) -> pa.Array:
         out = []
         for content, offsets in pieces(texts):
             features, _, first = line_features(content, offsets)
-            out += [features[a : min(b, a + lines)].astype(np.float32).tobytes() for a, b in zip(first, first[1:])]
+            out += [features[_drawn(a, b, lines)].astype(np.float32).tobytes() for a, b in zip(first, first[1:])]
         return pa.array(out, pa.binary())
 
     of_rows.__annotations__ = {"texts": pa.Array, "return": pa.Array}

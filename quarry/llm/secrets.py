@@ -5,7 +5,8 @@ from __future__ import annotations
 import binascii
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -204,6 +205,24 @@ def _all_spans(text: str) -> Iterable[Span]:
         chain[-1].found |= dict.fromkeys((kind, *here.place(a, b)) for kind, a, b in here.found)
 
 
+class Reported:
+    """Spans of one kind, without those inside others: both starts and ends rise."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Take in a span; False if one that is already here covers it."""
+        before = bisect_right(self.starts, start)
+        if before and self.ends[before - 1] >= end:
+            return False
+        first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[first : last] = [start]
+        self.ends[first : last] = [end]
+        return True
+
+
 def scan(text: str) -> tuple[list[Span], list[Span]]:
     """(base, added): secrets of the text itself, and those of its decoded layers.
 
@@ -213,9 +232,11 @@ def scan(text: str) -> tuple[list[Span], list[Span]]:
     """
     base = base_spans(text)
     added: list[Span] = []
-    known = set(base)
+    reported: dict[str, Reported] = defaultdict(Reported)
+    for kind, a, b in base:
+        reported[kind].add(a, b)
     for kind, a, b in _all_spans(text):
-        if (kind, a, b) not in known and not any(k == kind and s <= a and b <= e for k, s, e in base + added):
+        if reported[kind].add(a, b):
             added.append((kind, a, b))
     return base, added
 

@@ -119,6 +119,45 @@ def test_main_text_in_a_wrapper_with_a_marked_name(wrapper):
     assert html.main_text(page) == "The council met on Monday, and it voted for the bridge."
 
 
+ARTICLE = (
+    "<h1>On tides</h1><p>{0}</p><p>{0}</p><h2>Why</h2><ul><li>Moon</li><li>Sun</li></ul><blockquote>Time and tide</blockquote>"
+    "<pre>h = a cos t</pre><table><tr><th>Port</th><td>4 m</td></tr></table><p>{0}</p>"
+).format("Water rises, then it falls; most coasts see this twice a day, and sailors plan for it.")
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div", "div class='text'", "section"])
+def test_main_text_keeps_all_blocks_of_the_article(holder):
+    tag = holder.split()[0]
+    page = (
+        "<html><body><nav><a href=/>Home</a></nav><div class='promo'><p>Buy boats now, they are cheap.</p></div>"
+        f"<{holder}>{ARTICLE}</{tag}><ul><li><a href=/a>More</a></li></ul><div class='comments'><p>Nice, thanks!</p></div></body></html>"
+    )
+    text = html.main_text(page)
+    for part in ("On tides", "Why", "Moon Sun", "Time and tide", "h = a cos t", "Port 4 m"):
+        assert part in text
+    for part in ("Home", "boats", "More", "Nice"):
+        assert part not in text
+
+
+def test_overlapping_spans_of_many_secrets():
+    rng = random.Random(5)
+    for _ in range(200):
+        reported, taken = secrets.Reported(), []
+        for _ in range(30):
+            a = rng.randrange(20)
+            b = a + rng.randrange(1, 12)
+            new = not any(s <= a and b <= e for s, e in taken)
+            assert reported.add(a, b) == new
+            if new:
+                taken.append((a, b))
+
+
+def test_lines_drawn_from_whole_long_texts():
+    assert list(quality._drawn(5, 12, 300)) == list(range(5, 12))
+    drawn = quality._drawn(100, 10_100, 300)
+    assert 280 <= len(drawn) <= 300 and drawn.min() < 2_600 and drawn.max() > 7_600 and (np.diff(drawn) > 0).all()
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(int(i), rng.integers(-3, 4, 6).tolist()) for i in range(150)] + [(200 + i, [1, 2, 3, 0, 0, 1]) for i in range(40)]
