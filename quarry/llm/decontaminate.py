@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
@@ -15,7 +16,9 @@ from quarry.llm.texts import letter_codes, pieces, words
 
 #: Everything but ASCII letters, digits and non-ASCII bytes parts words.
 WORDS = letter_codes(bytes(i for i in range(128) if not chr(i).isalnum()))
-GRAM = 3
+GRAM = 2
+#: An item of fewer words is too short to tell, and no passage counts with a lower score.
+SHORTEST = 3
 #: Items that one pass over the texts looks for.
 ITEMS = 20_000
 FILTER = 20
@@ -42,7 +45,7 @@ def gram_hashes(hashes: np.ndarray) -> np.ndarray:
 
 def _items(rows: list) -> Items:
     hashed = [words(*piece, WORDS)[2] for text in rows for piece in pieces(pa.array([text[1]], pa.string()))]
-    grams = [gram_hashes(h) for h in hashed]
+    grams = [gram_hashes(h) if len(h) >= SHORTEST else h[:0] for h in hashed]
     every = np.concatenate([np.zeros(0, np.uint64), *grams])
     distinct, gram = np.unique(every, return_inverse=True)
     sizes = [len(g) for g in grams]
@@ -77,6 +80,45 @@ def _hits(piece: tuple[np.ndarray, np.ndarray], lookup: Lookup) -> tuple[np.ndar
     return row[whole], at[whole], number[whole], hashes, first
 
 
+def _frequencies(texts: DataFrame, items: Items) -> np.ndarray:
+    """Number of texts that hold each n-gram of the items."""
+    lookup = Lookup(items.grams)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(items.grams), np.int64)
+        for batch in batches:
+            for piece in pieces(batch.column(0)):
+                row, _, number, _, _ = _hits(piece, lookup)
+                held += np.bincount(np.unique(row * len(held) + number) % len(held), minlength=len(held))
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["gram", "texts"])
+
+    out = np.zeros(len(items.grams), np.int64)
+    for gram, texts_with in texts.mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts")).collect():
+        out[gram] = texts_with
+    return out
+
+
+def least_score(words: int, least: float) -> int:
+    """Alignment score from which a passage counts for an item of so many words."""
+    return max(math.ceil(least * words - 1e-9), min(words, SHORTEST))
+
+
+def rare_seeds(items: Items, texts: np.ndarray, least: float) -> np.ndarray:
+    """Numbers of the n-gram occurrences to look for: the rarest of each item, and as many as can't all be missing.
+
+    With m matches and e edits, a passage scores m - e, and its matches lie in at most e + 1 unedited runs. So it
+    keeps at least m - (e + 1) of the item's pairs of words: its score less one. Of the item's pairs that
+    any text holds, all but that many, and one more, are therefore enough.
+    """
+    held = np.flatnonzero(texts[items.gram] > 0)
+    held = held[np.lexsort((held, texts[items.gram[held]], items.item[held]))]
+    item = items.item[held]
+    rank = np.arange(len(held)) - np.searchsorted(item, item)
+    kept = np.array([least_score(len(w), least) - 1 for w in items.words])
+    return held[rank <= np.bincount(item, minlength=len(kept))[item] - kept[item]]
+
+
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(score, end) of the best local alignment of each passage with its item (Smith-Waterman).
 
@@ -108,10 +150,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key:
 
     The score is that of the best local alignment divided by the item's number of words: 1 for an
     exact copy; rows of at least `least` are given, the best passage for each document and item.
-    Case and punctuation don't count. Alignments start from every n-gram that a text shares with an
-    item, so an unedited run of GRAM words is enough to find a passage, whatever other texts hold. Items under GRAM words are too short to tell and are never found;
-    null texts hold nothing. Documents that repeat a key give their rows each. The benchmark is
-    read in blocks of ITEMS, with one pass over the texts for each.
+    An item also needs a score of SHORTEST words, and shorter ones are never found. Case and
+    punctuation don't count. Alignments start from the rarest pairs of words of each item (see
+    `rare_seeds`), which miss no passage that scores enough. Null texts hold nothing. Documents that
+    repeat a key give their rows each. Item ids are whole numbers. The benchmark is read in blocks
+    of ITEMS, with two passes over the texts for each: one counts the pairs of words, one aligns.
     """
     found = docs.sparkSession.createDataFrame([], f"{key} long, {item} long, score double, start_word int, stop_word int")
     source = benchmark.select(F.col(item).cast("long"), F.col(item_text)).where(F.col(item_text).isNotNull()).distinct()
@@ -123,9 +166,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key:
 
 
 def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
-    seeds = np.argsort(items.gram, kind="stable")
-    first_seed = np.searchsorted(items.gram[seeds], np.arange(len(items.grams) + 1))
-    lookup, seed_item, seed_place = Lookup(items.grams), items.item[seeds], items.place[seeds]
+    seeds = rare_seeds(items, _frequencies(docs.select("_text"), items), least)
+    seeds = seeds[np.argsort(items.gram[seeds], kind="stable")]
+    known, first_seed = np.unique(items.gram[seeds], return_index=True)
+    first_seed = np.r_[first_seed, len(seeds)]
+    if not len(seeds):
+        return docs.select(docs.columns[0], *(F.lit(0).cast(t) for t in ("long", "double", "int", "int"))).where("false")
+    lookup, seed_item, seed_place = Lookup(items.grams[known]), items.item[seeds], items.place[seeds]
     item_words, ids = items.words, items.ids
 
     def candidates(piece: tuple[np.ndarray, np.ndarray]) -> tuple[list[tuple[int, int, int, int]], np.ndarray, np.ndarray]:
@@ -139,7 +186,7 @@ def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
         out: list[tuple[int, int, int, int]] = []
         for i in np.lexsort((begin, who, row)):
             size = len(item_words[who[i]])
-            slack = size // 4 + 3
+            slack = size - least_score(size, least)  # words that a passage can have more than the item
             a, b = max(first[row[i]], begin[i] - slack), min(first[row[i] + 1], begin[i] + size + slack)
             if out and out[-1][:2] == (row[i], who[i]) and a - out[-1][2] <= slack and b - out[-1][2] <= 2 * (size + slack):
                 out[-1] = (*out[-1][:3], max(b, out[-1][3]))
@@ -161,7 +208,7 @@ def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
                 _, back = align(_stacked([x[::-1] for x in passages], 0), _stacked([x[::-1] for x in sought], 1))
                 for (row, who, a, b), s, stop, start in zip(some, score, end, back):
                     share = float(s) / len(item_words[who])
-                    if share >= least and share > best[row].get(who, {"score": 0})["score"]:
+                    if s >= least_score(len(item_words[who]), least) and share > best[row].get(who, {"score": 0})["score"]:
                         best[row][who] = {"item": ids[who], "score": share, "start": b - int(start) - int(first[row]), "stop": a + int(stop) - int(first[row])}
             out += [list(x.values()) for x in best]
         return pa.array(out, pa.list_(pa.struct([("item", pa.int64()), ("score", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())])))
