@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import batched
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,25 @@ HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Only stretches around these characters are tagged: no kind of span goes without them.
-TRIGGER = re.compile(r"[0-9@]")
+#: Signs and words that stand for @ and for the dots of addresses.
+AT = re.compile(r"\s?[\[({]\s?(?:at|@)\s?[\])}]\s?|\sat\s|\s?@\s?", re.IGNORECASE)
+DOT = re.compile(r"\s?[\[({]\s?(?:dot|\.)\s?[\])}]\s?|\sdot\s|\s?\.\s?", re.IGNORECASE)
+#: Only stretches around these are tagged: no kind of span goes without them.
+TRIGGER = re.compile(r"[0-9@]|[\[({]\s?(?:at|dot)\s?[\])}]|\sat\s(?=\S+\sdot\s)|\sdot\s", re.IGNORECASE)
+#: Signs in brackets, and numbers with any signs between them.
+VEILED = re.compile(r"[\[({]\s?(?:at|dot|@|\.)\s?[\])}]", re.IGNORECASE)
+NUMBERS = re.compile(r"[0-9+][0-9 ./_()-]*[0-9]")
+#: Other spellings of each kind that the tagger learns: what is replaced in a labelled span, and by what.
+SPELLINGS = {
+    "email": [{"@": at, ".": dot} for at, dot in ((" at ", " dot "), ("[at]", "[dot]"), (" (at) ", "."), (" [at] ", " [dot] "), (" @ ", "."), ("(at)", "(dot)"))],
+    "ip": [{".": dot} for dot in ("[.]", " . ", "(.)", "[dot]", " dot ")],
+    "card": [{"-": sign, " ": sign} for sign in (".", "/", "_", " - ")],
+    "phone": [{"+": "00", "(": "", ")": ""}, {"+": "00", " ": "/", "-": "/"}, {" ": "/", "-": "/"}, {"+": "00", "-": " "}, {" ": "_", "-": "_"}],
+}
 
 WINDOW, STRIDE, MARGIN = 48, 24, 16
+EDGE = 3
+FIRST_WORD = re.compile(r"\S++\s++")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -38,16 +54,17 @@ def _digits(text: str) -> str:
 
 
 def is_valid(kind: str, text: str) -> bool:
-    """Whether what was found can be of its kind at all."""
+    """Whether what was found, in any spelling, can be of its kind at all."""
     digits = _digits(text)
     if kind == "ip":
-        parts = re.findall("[0-9]+", text)
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        parts = DOT.sub(".", text).split(".")
+        return len(parts) == 4 and all(p and p == _digits(p) and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
     if kind == "phone":
-        return 9 <= len(digits) <= 15
-    return bool(re.search(r"[^\s@]\s?@\s?[^\s@]+\s?\.\s?[^\s@]", text))
+        return text.startswith(("+", "00")) and 9 <= len(digits) - 2 * text.startswith("00") <= 15
+    name, _, host = AT.sub("@", text, count=1).partition("@")
+    return bool(name) and LOCAL_PART.issuperset(DOT.sub(".", name)) and HOST.fullmatch(DOT.sub(".", host)) is not None
 
 
 def _emails(text: str) -> list[Span]:
@@ -83,10 +100,12 @@ def _windows(text: str) -> list[int]:
 
 
 def _codes(text: str, start: int) -> np.ndarray:
-    """Character classes of one window: digits, capitals, small and other letters, and each ASCII sign; 0 past the end."""
+    """Character classes of one window: digits, capitals, small and other letters, each ASCII sign, and "at" and "dot"; 0 past the end."""
     points = np.frombuffer(text[start : start + WINDOW].encode("utf-32-le", "replace"), np.uint32)
     codes = np.zeros(WINDOW, np.int64)
     codes[: len(points)] = CLASSES[np.minimum(points, 128)]
+    for m in SPELLED_OUT.finditer(text, start, start + WINDOW):
+        codes[m.start() - start : m.end() - start] = SIGN_WORD
     return codes
 
 
@@ -97,6 +116,8 @@ def _char_classes() -> np.ndarray:
 
 
 CLASSES = _char_classes()
+SPELLED_OUT = re.compile(r"\b(?:at|dot)\b", re.IGNORECASE)
+SIGN_WORD = int(CLASSES.max()) + 1
 
 
 class Tagger:
@@ -104,7 +125,7 @@ class Tagger:
 
     def __init__(self, size: int = 16, seed: int = 0):
         rng = np.random.default_rng(seed)
-        tags, inputs = len(KINDS) + 1, int(CLASSES.max()) + 1
+        tags, inputs = len(KINDS) + 1, SIGN_WORD + 1
         self.size = size
         self.weights = {"out": rng.normal(0, 0.2, (2 * size, tags)), "out0": np.zeros(tags), "moves": np.zeros((tags, tags))}
         for side in "lr":
@@ -151,7 +172,7 @@ class Tagger:
         both = np.concatenate([left, right[:, ::-1]], axis=2)
         return both @ self.weights["out"] + self.weights["out0"], both, trail_l, trail_r
 
-    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int = 120, batch: int = 64, rate: float = 0.03, seed: int = 0) -> Tagger:
+    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int = 200, batch: int = 64, rate: float = 0.03, seed: int = 0) -> Tagger:
         """Maximum likelihood on labelled windows (windows, length)."""
         rng, adam, n = np.random.default_rng(seed), Adam(self.weights, rate), self.size
         for step in range(steps):
@@ -178,20 +199,83 @@ class Tagger:
         )
 
 
+def _respelled(text: str, span: Span) -> tuple[str, Span]:
+    """A labelled span in another spelling, which its characters choose, with what stands around it."""
+    kind, a, b = span
+    forms = SPELLINGS[kind]
+    found = re.sub(r"(?<=[0-9])(?=([0-9]{4})+$)", "-", text[a:b]) if kind == "card" and text[a:b].isdigit() else text[a:b]
+    changed = found.translate(str.maketrans(forms[crc32(found.encode("utf-8", "replace")) % len(forms)]))
+    before = text[max(0, a - WINDOW) : a]
+    return before + changed + text[b : b + WINDOW], (kind, len(before), len(before) + len(changed))
+
+
+def _covered(text: str, spans: list[Span]) -> np.ndarray:
+    """For each character, and some after the end: 0, or k if it lies in a span of KINDS[k - 1]."""
+    tags = np.zeros(len(text) + WINDOW, np.int64)
+    for kind, a, b in spans:
+        tags[a:b] = KINDS.index(kind) + 1
+    return tags
+
+
+def _doubtful(text: str, tags: np.ndarray) -> np.ndarray:
+    """Which characters outside the labelled spans may belong to personal data in another spelling."""
+    found = [m.span() for m in VEILED.finditer(text)]
+    found += [m.span() for m in NUMBERS.finditer(text) if any(is_valid(kind, m[0]) for kind in ("ip", "card", "phone"))]
+    doubtful = np.zeros(len(tags), bool)
+    for a, b in found:
+        doubtful[a:b] = not tags[a:b].any()
+    return doubtful
+
+
 def labelled_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and their tags for training; pattern matches are the labels."""
+    """Windows and their tags for training: pattern matches are the labels, and each is there in another spelling too.
+
+    Windows with what may be another spelling already are left out, as no label tells what it is.
+    """
     codes, tags = [np.zeros((0, WINDOW), np.int64)], [np.zeros((0, WINDOW), np.int64)]
+
+    def add(text: str, spans: list[Span]) -> None:
+        tagged = _covered(text, spans)
+        doubtful = _doubtful(text, tagged)
+        for start in _windows(text):
+            if not doubtful[start : start + WINDOW].any():
+                codes.append(_codes(text, start)[None])
+                tags.append(tagged[None, start : start + WINDOW])
+
     for text in texts:
         spans = base_spans(text)
-        for start in _windows(text):
-            row = np.zeros((1, WINDOW), np.int64)
-            for kind, a, b in spans:
-                row[0, max(0, a - start) : max(0, b - start)] = KINDS.index(kind) + 1
-            codes.append(_codes(text, start)[None])
-            tags.append(row)
+        add(text, spans)
+        for span in spans:
+            other, (kind, a, b) = _respelled(text, span)
+            add(other, [*(s for s in base_spans(other) if s[2] <= a or b <= s[1]), (kind, a, b)])
     return np.concatenate(codes), np.concatenate(tags)
 
 
+def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without white space and stops at its edges, and with all of the words that it cuts."""
+    while start < end and (text[start].isspace() or text[start] in ".,;:"):
+        start += 1
+    while start < end and (text[end - 1].isspace() or text[end - 1] in ".,;:"):
+        end -= 1
+    if start < end:
+        while start and text[start].isalnum() and text[start - 1].isalnum():
+            start -= 1
+        while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+            end += 1
+    return start, end
+
+
+def _fitted(text: str, kind: str, start: int, end: int) -> Span | None:
+    """A tagged span that is valid for its kind, without up to EDGE words before it that were tagged too; None if there is none."""
+    for _ in range(EDGE + 1):
+        if start < end and is_valid(kind, text[start:end]):
+            return kind, start, end
+        if not (word := FIRST_WORD.match(text, start, end)):
+            return None
+        start = word.end()
+    return None
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """What the tagger finds in each text.
 
@@ -216,8 +300,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
                 spans[-1][2] = at + 1
             elif tag:
                 spans.append([KINDS[tag - 1], at, at + 1])
-        trimmed = ((k, a + len(s) - len(s.lstrip()), b - len(s) + len(s.rstrip())) for k, a, b in spans for s in [text[a:b]])
-        found.append([(k, a, b) for k, a, b in trimmed if a < b and is_valid(k, text[a:b])])
+        fitted = (_fitted(text, kind, *_whole_words(text, a, b)) for kind, a, b in spans)
+        found.append([span for span in dict.fromkeys(fitted) if span])
     return found
 
 
@@ -281,7 +365,8 @@ def scanner(tagger: Tagger | None):
     def scan(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         base = [base_spans(text) for text in texts]
         more = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
-        return [(own, [s for s in new if not any(s[1] < b and a < s[2] for _, a, b in own)]) for own, new in zip(base, more)]
+        known = (_covered(text, own) if new else None for text, own, new in zip(texts, base, more))
+        return [(own, [s for s in new if not at[s[1] : s[2]].any()]) for own, new, at in zip(base, more, known)]
 
     return scan
 

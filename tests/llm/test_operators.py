@@ -96,6 +96,21 @@ def test_tagger_learns_from_rare_and_late_labels(spark):
     assert tagger and [s[0] for s in pii.tagged_spans(["Page 7 of 9. Write to cd42@mail.example.com today."], tagger)[0]] == ["email"]
 
 
+def test_tagger_adds_spellings_that_patterns_miss(spark):
+    rng = random.Random(6)
+    name = lambda: "".join(rng.choices("abcdefghik", k=5))
+    kinds = [
+        lambda: f"{name()}{rng.randint(1, 99)}@{name()}.example.com", lambda: f"+49 30 {rng.randint(100, 999)} {rng.randint(1000, 9999)}",
+        lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
+    ]
+    rows = [(i, f"In {rng.randint(1900, 2020)} some wrote {rng.choice(kinds)()} here, at page {i}.") for i in range(400)]
+    other = ["mara(at)post(dot)example(dot)com", "10[.]20[.]30[.]44", "0049/30/555/1234"]
+    rows += [(1000 + i, f"Some wrote {x} here, at page 9.") for i, x in enumerate(other)] + [(2000, "At 10 of 12, in 2020-01-10 and 1999, 4 of them met at the dot.")]
+    got = {r.doc_id: [tuple(s) for s in r.added] for r in pii.find_personal_data(texts(spark, rows)).collect()}
+    assert [got[1000 + i] for i in range(3)] == [[(kind, 11, 11 + len(x))] for kind, x in zip(["email", "ip", "phone"], other)]
+    assert not any(got[i] for i in [*range(400), 2000])
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><a href=/>Site</a></header><nav>Menu</nav>
       <article><header><h1>Ne<b>ws</b></h1></header><p>First &amp; best,<br>so far.<p>Second.<script>var a = "</p>"</script>
@@ -199,6 +214,44 @@ def test_decontamination_finds_edited_copies_beside_exact_ones(spark):
     assert {r.doc_id: r.score for r in got} == {1: 1.0, 2: pytest.approx(28 / 40)}
 
 
+def best_alignment(passage, item):
+    """Plain Smith-Waterman score of two lists of words."""
+    above, best = [0] * (len(item) + 1), 0
+    for word in passage:
+        row = [0]
+        for j, other in enumerate(item):
+            row.append(max(0, above[j] + (1 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_decontamination_equals_plain_alignment_of_all_pairs(spark):
+    rng = random.Random(8)
+    word = lambda: rng.choice("abcdefghijklmnopqrstuvwxyz") + rng.choice("aeiou")
+
+    def edited(item, edits):
+        item = list(item)
+        for _ in range(edits):
+            at = rng.randrange(len(item))
+            item[at : at + rng.randrange(2)] = [word()] * rng.randrange(2)
+        return item
+
+    items = [[word() for _ in range(rng.choice([3, 4, 6, 15, 30]))] for _ in range(30)] + [["ab", "cd"], []]
+    items.append([w for w in items[5] for _ in range(2)])
+    rows = [[word() for _ in range(rng.randrange(60))] for _ in range(40)]
+    rows += [rows[i] + edited(item, rng.randrange(len(item))) + rows[i + 1] for _ in range(2) for i, item in enumerate(items[:30])]
+    rows += [[x for w in item for x in (w, "zz")][:-1] for item in items[:5]] + [*items]
+    want = {
+        (i, j): score / len(item) for i, row in enumerate(rows) for j, item in enumerate(items) if len(item) > 2
+        for score in [best_alignment(row, item)] if score >= max(len(item) / 2, 3)
+    }
+    docs = texts(spark, [*((i, " ".join(row)) for i, row in enumerate(rows)), (None, None)])
+    benchmark = spark.createDataFrame([*((j, " ".join(item)) for j, item in enumerate(items)), (None, None)], "item_id long, text string")
+    got = decontaminate.contaminated(docs, benchmark).collect()
+    assert len(got) == len(want) > 60 and {(r.doc_id, r.item_id): r.score for r in got} == pytest.approx(want)
+    assert decontaminate.contaminated(docs.where("false"), benchmark).count() == decontaminate.contaminated(docs, benchmark.where("false")).count() == 0
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 90), rng.choice(["a", "a", "a", "b", "c", None]), 7) for i in range(400)] + [(None, "w w", "b", 7), (3, None, "d", 7)]
