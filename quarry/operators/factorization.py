@@ -21,6 +21,7 @@ restarted run resumes after the last finished iteration.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -101,7 +102,7 @@ class Factorization:
 
 def _persist(df: DataFrame, state_dir: str | None, name: str) -> DataFrame:
     if state_dir:
-        df.write.mode("overwrite").parquet(f"{state_dir}/{name}")
+        df.write.parquet(f"{state_dir}/{name}")
         return df.sparkSession.read.parquet(f"{state_dir}/{name}")
     return df.checkpoint()
 
@@ -113,9 +114,9 @@ def _resume(spark, state_dir: str | None, rows: DataFrame, cols: DataFrame) -> t
     if not done:
         return 0, rows, cols, []
     last = done[-1]
-    trace = [float(read_marker(spark, f"{state_dir}/iter={i}")) for i in done]
-    base = f"{state_dir}/iter={last}"
-    return last, spark.read.parquet(f"{base}/rows"), spark.read.parquet(f"{base}/cols"), trace
+    marks = [read_marker(spark, f"{state_dir}/iter={i}").split() for i in done]
+    rows, cols = (spark.read.parquet(f"{state_dir}/iter={last}/{side}-{marks[-1][1]}") for side in ("rows", "cols"))
+    return last, rows, cols, [float(err) for err, _ in marks]
 
 
 def uv_decompose(cells: DataFrame, rank: int = 2, iterations: int = 10, state_dir: str | None = None) -> Factorization:
@@ -126,15 +127,16 @@ def uv_decompose(cells: DataFrame, rank: int = 2, iterations: int = 10, state_di
     rows = ones_factors(cells.select(F.col("r").alias("id")).distinct(), rank)
     cols = ones_factors(cells.select(F.col("c").alias("id")).distinct(), rank)
     start, rows, cols, trace = _resume(spark, state_dir, rows, cols)
+    run = uuid.uuid4().hex  # what an earlier run left unfinished is never overwritten
     if not state_dir:
         rows, cols = rows.checkpoint(), cols.checkpoint()
     for it in range(start + 1, iterations + 1):
-        rows = _persist(uv_update(cells, rows, cols, "r", "c", rank), state_dir, f"iter={it}/rows")
-        cols = _persist(uv_update(cells, cols, rows, "c", "r", rank), state_dir, f"iter={it}/cols")
+        rows = _persist(uv_update(cells, rows, cols, "r", "c", rank), state_dir, f"iter={it}/rows-{run}")
+        cols = _persist(uv_update(cells, cols, rows, "c", "r", rank), state_dir, f"iter={it}/cols-{run}")
         err = rmse_observed(cells, rows, cols, rank)
         trace.append(err)
         if state_dir:
-            mark_finished(spark, f"{state_dir}/iter={it}", repr(err))
+            mark_finished(spark, f"{state_dir}/iter={it}", f"{err!r} {run}")
     return Factorization(rows, cols, trace)
 
 
@@ -198,22 +200,23 @@ def als(
         )
     rows = ones_factors(row_ids, rank)
     start, rows, cols, trace = _resume(spark, state_dir, rows, cols)
+    run = uuid.uuid4().hex  # what an earlier run left unfinished is never overwritten
     if not state_dir:
         cols = cols.checkpoint()
     for it in range(start + 1, iterations + 1):
-        rows = _persist(als_update(cells, row_ids, cols, "r", "c", rank, reg, n_cols), state_dir, f"iter={it}/rows")
-        cols = _persist(als_update(cells, col_ids, rows, "c", "r", rank, reg, n_rows), state_dir, f"iter={it}/cols")
+        rows = _persist(als_update(cells, row_ids, cols, "r", "c", rank, reg, n_cols), state_dir, f"iter={it}/rows-{run}")
+        cols = _persist(als_update(cells, col_ids, rows, "c", "r", rank, reg, n_rows), state_dir, f"iter={it}/cols-{run}")
         err = rmse_dense(cells, rows, cols, rank, n_rows, n_cols)
         trace.append(err)
         if state_dir:
-            mark_finished(spark, f"{state_dir}/iter={it}", repr(err))
+            mark_finished(spark, f"{state_dir}/iter={it}", f"{err!r} {run}")
     return Factorization(rows, cols, trace)
 
 
 # ---- recommendation --------------------------------------------------------------------
 
 
-def top_unrated(rows: DataFrame, cols: DataFrame, rated: DataFrame, k: int = 10, block: int = 2000) -> DataFrame:
+def top_unrated(rows: DataFrame, cols: DataFrame, rated: DataFrame, k: int = 10, block: int = 2000, digits: int | None = None) -> DataFrame:
     """For each row id, the k columns it has not rated with the highest P[r]·Q[c].
 
     Rows and columns are hashed into blocks of about `block` ids. Each (row block,
@@ -222,7 +225,8 @@ def top_unrated(rows: DataFrame, cols: DataFrame, rated: DataFrame, k: int = 10,
     columns with one dense matrix product. A row keeps its best k + (number of its
     rated cells) columns of the cell, which must contain its best k unrated ones;
     an anti-join with the rated cells and a ranked window then give the answer.
-    No task holds more than one block of each side. Ties go to the smaller column id.
+    No task holds more than one block of each side. Ties go to the smaller column id;
+    with `digits`, scores are rounded first.
     """
     counts = rated.groupBy(F.col("r").alias("id")).agg(F.count("*").alias("n_rated"))
     users = rows.join(counts, "id", "left").select("id", "f", F.coalesce("n_rated", F.lit(0)).alias("n_rated"))
@@ -246,7 +250,7 @@ def top_unrated(rows: DataFrame, cols: DataFrame, rated: DataFrame, k: int = 10,
         col_ids = c["id"].to_numpy(dtype=np.int64)
         q = np.stack([np.asarray(f, dtype=np.float64) for f in c["f"]])
         p = np.stack([np.asarray(f, dtype=np.float64) for f in r["f"]])
-        scores = p @ q.T
+        scores = p @ q.T if digits is None else np.round(p @ q.T, digits)
         out_id, out_col, out_score = [], [], []
         for i, (uid, n_rated) in enumerate(zip(r["id"].to_numpy(), r["n_rated"].to_numpy())):
             keep = min(len(col_ids), k + int(n_rated))

@@ -13,7 +13,7 @@ from quarry.operators.linalg import euclidean_distance
 from quarry.operators.linkage import centroid_merges
 from quarry.operators.text import document_frequency, idf_column, letter_run_counts, term_vectors, tfidf
 from quarry.plans.cleaning import CLEAN_REVIEW_COUNTS_SQL, clean_review_counts
-from quarry.session import run_folder, shared_dir
+from quarry.session import run_folder, shared_dir, state_folder
 from quarry.sources.text import write_metrics
 from quarry.tables import table
 
@@ -171,16 +171,22 @@ def kmeans_first_round_centroids(spark: SparkSession, folder: str, k: int = 10)
     return moved.select("cluster", F.col("dim").alias("term_id"), "w")
 
 
-def _review_kmeans(spark: SparkSession, folder: str, k: int, state_dir: str | None) -> km.KMeansResult:
+def clustered_reviews(spark: SparkSession, folder: str, k: int = 10, state_dir: str | None = None) -> km.KMeansResult:
+    """Cosine k-means of all reviews, from those with the k smallest ids.
+
+    Finished rounds are kept in `state_dir`, by default a folder that belongs to these reviews and this k. A
+    run that was stopped goes on from there when it is called again.
+    """
     vecs, ids = review_vectors(spark, folder), review_ids(spark, folder)
     vecs = vecs.checkpoint()
+    state_dir = state_dir or state_folder(f"review-kmeans-{k}", vecs.withColumn("w", F.round("w", 6)), ids)
     start = smallest_id_centres(vecs, ids, k)
     return km.kmeans_cosine(vecs, ids, start, 1e-5, 100, state_dir)
 
 
 def review_kmeans(spark: SparkSession, folder: str, k: int = 10, state_dir: str | None = None, out: str | None = None) -> DataFrame:
     """Final centres' non-zero counts and sizes, also written as one count per line by cluster to `out` (by default a new run folder)."""
-    res = _review_kmeans(spark, folder, k, state_dir)
+    res = clustered_reviews(spark, folder, k, state_dir)
     clusters = spark.range(k).select(F.col("id").cast("int").alias("cluster"))
     nnz = res.centres.groupBy("cluster").agg(F.count(F.when(F.col("w") != 0, 1)).alias("nnz"))
     members = res.assignment.groupBy("cluster").agg(F.count("*").alias("members"))
@@ -193,7 +199,7 @@ def review_kmeans(spark: SparkSession, folder: str, k: int = 10, state_dir: str
 
 def review_kmeans_members(spark: SparkSession, folder: str, k: int = 10, state_dir: str | None = None) -> DataFrame:
     """Each review's final cluster and its cosine to that cluster's final centre."""
-    res = _review_kmeans(spark, folder, k, state_dir)
+    res = clustered_reviews(spark, folder, k, state_dir)
     vecs = review_vectors(spark, folder)
     own = res.assignment.select("id", "cluster")
     cn = res.centres.groupBy("cluster").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("cn"))

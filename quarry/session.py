@@ -50,6 +50,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/quarry-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def state_folder(job: str, *inputs: DataFrame) -> str:
+    """A folder under the shared one for the finished steps of a job over these rows; the same for equal rows in any order."""
+    marks = []
+    for rows in inputs:
+        row = F.xxhash64(*rows.columns)
+        found = rows.agg(F.count("*").alias("n"), F.sum(F.shiftright(row, 32)).alias("high"), F.sum(row.bitwiseAND(0xFFFFFFFF)).alias("low")).first()
+        marks.append(f"{found.n}-{found.high}-{found.low}")
+    return f"{shared_dir(inputs[0].sparkSession)}/quarry-state/{job}-{uuid.uuid5(uuid.NAMESPACE_OID, ' '.join(marks)).hex}"
+
+
 def numbered_rows(rows: DataFrame, job: str, number: str = "_row") -> DataFrame:
     """`rows` with a column `number` that differs in each row, written once to a new folder under the shared one.
 
