@@ -1,98 +1,37 @@
 """Continuous basket counts with amended and late baskets corrected.
 
 A basket may be delivered again with new content. The state store keeps each
-basket's winning delivery (latest received_at; ties go to the greater row, as in
-the batch cleaning). When a delivery beats the kept one, the basket emits a
-retraction of its old content (sign -1) and its new content (sign +1). Counts are
-sums of signs, pre-aggregated per batch, so they stay exact however late a row is.
+basket's deliveries with the time of their batch. The latest received_at wins; ties go to
+the greater row, as in the batch cleaning. When the winner of all deliveries is not that of
+the earlier batches, the basket emits a retraction of its old content (sign -1) and its new
+content (sign +1). Counts are sums of signs, pre-aggregated per batch, so they stay exact
+however late a row is.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from quarry.functions.times import utc_day
 from quarry.functions.arrays import canonical_items
+from quarry.plans.cleaning import BASKET
 from quarry.streaming.log import read_log, write_batch
 
-CHANGE_SCHEMA = StructType([
-    StructField("basket_id", LongType()),
-    StructField("day", DateType()),
-    StructField("items", ArrayType(LongType())),
-    StructField("sign", IntegerType()),
-])
-
-
-def _opt(v) -> tuple:
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return (0,)
-    return (1, v)
-
-
-def _order_key(row) -> tuple:
-    """Sort key of a delivery: received_at, then the rest of the row, nulls lowest."""
-    raw = row["raw"]
-    items = (0,) if raw is None else (1, tuple(_opt(x) for x in json.loads(raw)))
-    return (_opt(row["received_us"]), _opt(row["user_id"]), _opt(row["store"]), _opt(row["placed_us"]), items)
-
-
-def _as_tuples(v):
-    """JSON turns the stored sort key's tuples into lists; turn them back."""
-    return tuple(_as_tuples(x) for x in v) if isinstance(v, list) else v
-
-
-def _basket_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            k = _order_key(row)
-            if best is None or k > best[0]:
-                best = (k, row)
-    old = json.loads(state.get[0]) if state.exists else None
-    new_key = best[0]
-    if old is not None and _as_tuples(old["k"]) >= new_key:
-        return
-    out = []
-    if old is not None and old["items"] is not None and old["day"] is not None:
-        out.append({"basket_id": key[0], "day": pd.Timestamp(old["day"]).date(), "items": old["items"], "sign": -1})
-    row = best[1]
-    items = None if row["items"] is None else [int(x) for x in row["items"]]
-    day = None if pd.isna(row["day"]) else pd.Timestamp(row["day"]).date()
-    if items is not None and day is not None:
-        out.append({"basket_id": key[0], "day": day, "items": items, "sign": 1})
-    state.update((json.dumps({"k": new_key, "items": items, "day": None if day is None else day.isoformat()}),))
-    if out:
-        yield pd.DataFrame(out, columns=["basket_id", "day", "items", "sign"])
-
 
 def basket_changes(stream: DataFrame) -> DataFrame:
     """Signed content changes (basket_id, day, items, sign) of a basket delivery stream."""
-    prepared = stream.select(
-        "basket_id",
-        F.unix_micros("received_at").alias("received_us"),
-        "user_id",
-        "store",
-        F.unix_micros("placed_at").alias("placed_us"),
-        F.when(F.col("items").isNotNull(), F.to_json("items")).alias("raw"),
-        canonical_items(F.col("items")).alias("items"),
-        utc_day(F.col("placed_at")).alias("day"),
-    )
-    return prepared.groupBy("basket_id").applyInPandasWithState(
-        _basket_versions,
-        CHANGE_SCHEMA,
-        "version string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    delivered = stream.select("basket_id", F.struct(F.struct(*BASKET).alias("row"), F.current_timestamp().alias("batch")).alias("d"))
+    known = delivered.groupBy("basket_id").agg(F.collect_list("d").alias("known")).withColumn("batch", F.current_timestamp())
+    earlier = F.filter("known", lambda d: d["batch"] != F.col("batch"))
+    sides = known.select("basket_id", F.array_max(earlier["row"]).alias("old"), F.array_max("known.row").alias("new"))
+    signed = F.array(F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign")), F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")))
+    changes = sides.where(~F.col("old").eqNullSafe(F.col("new"))).select("basket_id", F.explode(signed).alias("side"))
+    return changes.select(
+        "basket_id", utc_day(F.col("side.row.placed_at")).alias("day"), canonical_items(F.col("side.row.items")).alias("items"), "side.sign"
+    ).where("day is not null and items is not null")
 
 
 def _start(rows: DataFrame, keys: list[str], root: str, name: str, available_now: bool) -> StreamingQuery:
@@ -100,7 +39,7 @@ def _start(rows: DataFrame, keys: list[str], root: str, name: str, available_now
         summed = batch.groupBy(*keys).agg(F.sum("sign").cast("int").alias("sign")).where(F.col("sign") != 0)
         write_batch(summed, root, name, batch_id)
 
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", f"{root}/_checkpoint_{name}")
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint_{name}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.foreachBatch(sink).start()
 

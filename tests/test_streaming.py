@@ -63,3 +63,9 @@ def test_pair_counts_follow_amendments_across_restarts(spark):
 def test_utc_day_ignores_session_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 23, 30),)], "t timestamp")
     assert df.select(utc_day(F.col("t"))).first()[0] == dt.date(2025, 3, 1)
+
+
+def test_changes_need_no_python_call_per_basket(spark, tmp_path):
+    changes = sb.basket_changes(spark.readStream.schema(SCHEMA).parquet(str(tmp_path)))
+    assert "Python" not in changes._jdf.queryExecution().analyzed().toString()
+    assert "InPandas" not in changes._jdf.queryExecution().analyzed().toString()
