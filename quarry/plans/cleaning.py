@@ -6,6 +6,8 @@ id, so each needs a single shuffle and combines partially on the map side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from quarry.functions.arrays import canonical_items
 from quarry.tables import table
 
 
+#: Term counts that one task cleans. They compress so well that tasks of equal bytes would hold many times more.
+COUNTS_IN_ONE_TASK = 250_000
 BASKET = ("received_at", "user_id", "store", "placed_at", "items")
 
 
@@ -41,8 +45,10 @@ def canonical_baskets(deliveries: DataFrame) -> DataFrame:
 
 def clean_review_counts_df(review_terms: DataFrame, reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """Valid (review_id, term_id, cnt) rows: broken rows out, repeats once, splits summed."""
+    tasks = max(1, math.ceil(review_terms.count() / COUNTS_IN_ONE_TASK))
     valid = (
         review_terms.where(F.col("cnt").isNotNull() & (F.col("cnt") > 0))
+        .repartition(tasks, "review_id")
         .distinct()
         .join(terms.select("term_id").distinct(), "term_id", "left_semi")
         .join(reviews.select("review_id").distinct(), "review_id", "left_semi")
