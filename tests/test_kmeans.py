@@ -1,8 +1,11 @@
 """Cosine k-means against a plain NumPy version, signed vectors and a restart included."""
 
 import numpy as np
+import pytest
 
 from quarry.operators.clustering import kmeans_cosine
+from quarry.operators.text import tfidf
+from quarry.plans import reviews
 
 
 def plain_kmeans(x, centres, tol=1e-5, most=100):
@@ -34,3 +37,30 @@ def test_matches_numpy_and_resumes(spark, tmp_path):
         assert [r.cluster for r in got.assignment.orderBy("id").collect()] == own.tolist()
         for r in got.centres.collect():
             assert abs(centres[r.cluster, r.dim // 10] - r.w) < 1e-9
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_term_weights_do_not_move_the_counts(spark):
+    counts = spark.createDataFrame([(1, 5, 2), (1, 6, 1), (2, 5, 1)], "id long, term long, tf long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_of(tfidf(counts, 3))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [reviews.assign_reviews_to_start_centres, reviews.review_kmeans_members])
+def test_later_steps_read_the_kept_vectors(spark, small, job):
+    assert "parquet" not in plan_of(job(spark, small))
+
+
+def test_members_are_scored_by_the_final_centres(spark):
+    vectors = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (2, 1, 1.0), (2, 2, 0.5)], "id long, dim long, w double")
+    start = vectors.where("id < 2").selectExpr("cast(id as int) as cluster", "dim", "w")
+    found = {r.id: (r.cluster, r.cosine) for r in kmeans_cosine(vectors, spark.range(4), start, max_rounds=1).members.collect()}
+    centre = np.array([2, 0.5]) / np.linalg.norm([2, 0.5])
+    assert [found[i][0] for i in range(4)] == [0, 1, 0, 0]
+    assert np.allclose([found[i][1] for i in range(4)], [centre[0], 1, centre @ [1, 0.5] / np.linalg.norm([1, 0.5]), 0])
