@@ -61,6 +61,30 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert got[i][1] == pytest.approx(dist[i].min(), abs=1e-9)
 
 
+@pytest.mark.parametrize("extra", ["none", "same direction", "zero"])
+def test_closest_pair_compares_only_vectors_that_share_a_rare_dimension(spark, monkeypatch, extra):
+    rng = np.random.default_rng(11)
+    dense = np.where(rng.random((60, 40)) < 0.1, rng.random((60, 40)), 0)
+    dense[:, 0] = 0.1  # a dimension that all vectors have
+    if extra == "same direction":
+        dense[41] = 3 * dense[17]
+    if extra == "zero":
+        dense[23] = 0
+    rows = [(int(i), int(d), float(dense[i, d])) for i, d in zip(*np.nonzero(dense))]
+    packed = pairs.packed_vectors(_vectors(spark, rows), spark.range(60))
+    compared = []
+    cells = pairs._cells
+    monkeypatch.setattr(pairs, "_cells", lambda *given: compared.append(cells(*given).count()) or cells(*given))
+    ((a, b, distance),) = pairs.closest_pair(packed, block_size=5).collect()
+    norm = np.linalg.norm(dense, axis=1)
+    cosines = dense @ dense.T / np.maximum(np.outer(norm, norm), 1e-300)
+    want = np.where(np.outer(norm, norm) > 0, np.round(1 - cosines, 12), 0)
+    want[np.tril_indices(60)] = np.inf
+    assert (a, b) == np.unravel_index(want.argmin(), want.shape)
+    assert distance == pytest.approx(want.min(), abs=1e-9)
+    assert sum(compared) < 60 * 12  # all vectors in blocks of 5 would make 12 copies of each
+
+
 def test_approx_agglomerative_reaches_k(spark, small):
     got = reviews.approx_review_agglomerative(spark, small, k=5)
     n = got.count()
